@@ -8,6 +8,8 @@ codes, invoice keys, fiscal classification codes) are text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,6 +48,12 @@ TABLE_DDL = {
 TABLE_DDL["store_orders"] = TABLE_DDL["orders"]
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a declared table, in order (no session needed)."""
+    fields = re.split(r",(?![^()]*\))", TABLE_DDL[name])
+    return [field.strip().split(" ", 1)[0] for field in fields]
+
+
 def schema_of(name: str) -> StructType:
     """The declared ``StructType`` of a table."""
     return StructType.fromDDL(TABLE_DDL[name])

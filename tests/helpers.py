@@ -33,7 +33,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("f", float(f"{value:.9g}"))
+        return ("f", float(f"{value:.6g}"), value)
     if isinstance(value, Decimal):
         return ("d", value.normalize() if value == value else value)
     if isinstance(value, (list, tuple)):
@@ -56,8 +56,8 @@ def close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     if a is None or b is None:
         return a is b
     if a[0] == "f" or b[0] == "f":
-        x = float(a[1]) if a[0] in ("f", "d") else a[1]
-        y = float(b[1]) if b[0] in ("f", "d") else b[1]
+        x = a[2] if a[0] == "f" else float(a[1])
+        y = b[2] if b[0] == "f" else float(b[1])
         return math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol)
     if a[0] == "l" and b[0] == "l":
         return len(a[1]) == len(b[1]) and all(close(x, y) for x, y in zip(a[1], b[1]))
