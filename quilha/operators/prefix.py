@@ -1,0 +1,48 @@
+"""Running sums along an ordered key without sending a whole key to one task.
+
+A window ``partitionBy(key).orderBy(pos)`` puts every row of a key in one task,
+which fails when one key (one huge file, one busy account) holds a large share
+of the rows.  Here rows are cut into blocks of consecutive positions: block
+totals are summed first (a small table), a window over those totals gives each
+block its offset, and the final window runs per ``(key, block)`` only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BLOCK = 1 << 16
+
+
+def running_sum(
+    df: DataFrame,
+    key: str,
+    position: str,
+    value: str,
+    output: str,
+    block: int = DEFAULT_BLOCK,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Adds ``output`` = sum of ``value`` over rows of the same ``key`` with a
+    smaller ``position`` (plus the row itself when ``inclusive``).
+
+    ``position`` is an integer column that orders rows within a key.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col(position) / block))
+    totals = blocked.groupBy(key, "_blk").agg(F.sum(value).alias("_bsum"))
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        key, "_blk", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_boff")
+    )
+    upper = 0 if inclusive else -1
+    within = (
+        Window.partitionBy(key, "_blk")
+        .orderBy(position)
+        .rowsBetween(Window.unboundedPreceding, upper)
+    )
+    return (
+        blocked.join(offsets, [key, "_blk"])
+        .withColumn(output, F.col("_boff") + F.coalesce(F.sum(value).over(within), F.lit(0)))
+        .drop("_blk", "_boff")
+    )

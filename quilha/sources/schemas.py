@@ -48,10 +48,15 @@ TABLE_DDL = {
 TABLE_DDL["store_orders"] = TABLE_DDL["orders"]
 
 
-def column_names(name: str) -> list[str]:
-    """Column names of a declared table, in order (no session needed)."""
+def column_types(name: str) -> list[tuple[str, str]]:
+    """``(column, type)`` pairs of a declared table, in order (no session needed)."""
     fields = re.split(r",(?![^()]*\))", TABLE_DDL[name])
-    return [field.strip().split(" ", 1)[0] for field in fields]
+    return [tuple(field.strip().split(" ", 1)) for field in fields]
+
+
+def column_names(name: str) -> list[str]:
+    """Column names of a declared table, in order."""
+    return [column for column, _ in column_types(name)]
 
 
 def schema_of(name: str) -> StructType:
