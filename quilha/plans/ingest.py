@@ -381,11 +381,17 @@ def silver_typed_landing(
 # --- reading declared tables and querying CSV directly -----------------------------
 
 
-def csv_scan(lines: DataFrame, table: str = "stock_movements", tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+def csv_scan(
+    lines: DataFrame,
+    table: str = "stock_movements",
+    tokens: tuple[str, ...] = NULL_TOKENS,
+    keep_line: bool = False,
+) -> DataFrame:
     """Every ``<table>.csv`` of the landing area as typed rows with the declared schema.
 
     Columns bind by header name; null tokens and empty cells become null; text
     stays as written; values that do not parse as their type become null.
+    ``keep_line`` adds ``_line``, the record's first physical line.
     """
     records = csv_records(lines.where(F.col("path").endswith(f"/{table}.csv") | (F.col("path") == f"{table}.csv")))
     records = records.where(F.col("file_name") == f"{table}.csv")
@@ -399,7 +405,8 @@ def csv_scan(lines: DataFrame, table: str = "stock_movements", tokens: tuple[str
         cleaned = F.when(null_token(raw, tokens), F.lit(None).cast("string")).otherwise(raw)
         value = cleaned if spark_type == "string" else _declared_value(cleaned, spark_type)
         out.append(value.cast(spark_type).alias(name))
-    return data.select("folder", *out)
+    extra = [F.col("first_line").alias("_line")] if keep_line else []
+    return data.select("folder", *out, *extra)
 
 
 def _declared_value(value: Column, spark_type: str) -> Column:

@@ -81,3 +81,17 @@ def test_matches_sql(spark, sf001, odd, name):
     run = getattr(C, f"run_{name}")
     for root in (sf001, odd):
         assert_matches_sql(run(spark, root), root, reference_sql(name))
+
+
+def test_sales_lines_gold_table_matches_sql(spark, sf001, odd):
+    from quilha.plans import marts
+
+    for root in (sf001, odd):
+        assert_matches_sql(marts.run_sales_lines(spark, root), root, reference_sql("sales_lines"))
+
+
+def test_dashboard_datasets(spark, sf001, workdir):
+    from quilha.plans import marts
+
+    counts = {r.dataset: r.rows for r in marts.refresh_dashboard(spark, sf001, workdir).collect()}
+    assert counts["weekday"] == 7 and counts["neighbours"] == 5 and counts["forecast"] == 3
