@@ -212,3 +212,39 @@ def test_silver_typed_landing_matches_python(spark, landing, workdir):
     assert spark.read.parquet(f"{workdir}/quarantine").count() == sum(
         c["cell_count"] + c["bad_id"] + c["duplicate_id"] for c in want.values()
     )
+
+
+def _write_files(root, files):
+    import os
+
+    for path, text in files.items():
+        full = os.path.join(root, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8") as handle:
+            handle.write(text + "\n")
+
+
+def test_landing_folder_reader_round_trip(spark, landing, workdir):
+    from quilha.sources.landing import read_landing_folder
+
+    lines, files = landing
+    _write_files(workdir, files)
+    read = read_landing_folder(spark, f"{workdir}/bronze")
+    got = sorted((r.path, r.line_number, r.line) for r in read.collect())
+    want = sorted(("/".join(r.path.split("/")[1:]), r.line_number, r.line) for r in lines.collect())
+    assert got == want
+    with pytest.raises(FileNotFoundError):
+        read_landing_folder(spark, f"{workdir}/missing")
+
+
+def test_cli_writes_ddl_scripts(spark, landing, workdir):
+    import glob
+
+    from quilha.cli import main
+
+    _, files = landing
+    _write_files(workdir, files)
+    assert main(["infer-ddl", "--landing", f"{workdir}/bronze", "--out", f"{workdir}/ddl"]) == 0
+    scripts = glob.glob(f"{workdir}/ddl/folder=batch_000/*.txt")
+    text = "".join(open(p, encoding="utf-8").read() for p in scripts)
+    assert text.startswith("CREATE TABLE attributes (\n") and "CREATE TABLE stock_movements (" in text
