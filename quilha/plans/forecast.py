@@ -10,7 +10,7 @@ one row per month, so their size does not grow with the sales volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quilha.functions.calendar import month_label, month_start, parse_month
@@ -184,3 +184,133 @@ def run_named_product_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def run_pooled_name_forecast(spark: SparkSession, root: str) -> DataFrame:
     return pooled_name_forecast(_lines(Tables(spark, root)))
+
+
+# --- a per-product model choice that competes with the baseline -----------------
+
+VALIDATION_MONTHS = 12
+SWITCH_MARGIN = 0.5
+EWM_ALPHA = 0.5
+
+
+def _candidate_forecasts(key: str, month: str, value: str) -> dict[str, object]:
+    """One-step-ahead forecasters, each using only the months before the target."""
+    ordered = Window.partitionBy(key).orderBy(month)
+
+    def mean_of_last(n: int):
+        frame = ordered.rowsBetween(-n, -1)
+        return F.when(F.count(value).over(frame) == n, F.avg(value).over(frame))
+
+    history = F.collect_list(F.col(value).cast("double")).over(ordered.rowsBetween(-12, -1))
+    weights = F.transform(
+        history, lambda x, i: F.pow(F.lit(1 - EWM_ALPHA), F.size(history) - 1 - i)
+    )
+    weighted = F.aggregate(
+        F.zip_with(history, weights, lambda x, w: x * w), F.lit(0.0), lambda acc, y: acc + y
+    )
+    total = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
+    return {
+        "moving_average_3": mean_of_last(3),
+        "last_month": mean_of_last(1),
+        "moving_average_2": mean_of_last(2),
+        "moving_average_6": mean_of_last(6),
+        "moving_average_12": mean_of_last(12),
+        "same_month_last_year": F.lag(F.col(value).cast("double"), 12).over(ordered),
+        "exponential_smoothing": F.when(F.size(history) >= 3, weighted / total),
+    }
+
+
+def learned_demand_forecast(
+    lines: DataFrame,
+    test_months: tuple[str, ...] = TEST_MONTHS,
+    end: str = SERIES_END,
+    validation_months: int = VALIDATION_MONTHS,
+    margin: float = SWITCH_MARGIN,
+) -> DataFrame:
+    """Per product, a forecaster learned from the months before the test period,
+    scored on the test months beside the three-month moving average.
+
+    Candidates are moving averages of 1, 2, 3, 6 and 12 months, the same month
+    a year earlier and exponential smoothing over the last year, all one step
+    ahead.  Learning is hierarchical: the candidate with the lowest error over
+    the validation months pooled across the catalogue is every product's
+    default, and a product keeps its own best candidate only when that beats
+    the default by more than ``margin`` on its own validation months (single
+    products have few, noisy months).  Columns: product_id, model,
+    validation_mae, test_months, mae, baseline_mae.
+    """
+    series = monthly_demand_filled(lines, end).withColumnRenamed("units", "actual")
+    candidates = _candidate_forecasts("product_id", "month", "actual")
+    names = list(candidates)
+    wide = series.select(
+        "product_id", "month", "actual", *[candidates[n].alias(f"_f{i}") for i, n in enumerate(names)]
+    )
+    long = wide.select(
+        "product_id",
+        "month",
+        "actual",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("model"), F.lit(i).alias("priority"), F.col(f"_f{i}").alias("forecast"))
+                    for i, n in enumerate(names)
+                ]
+            )
+        ).alias("c"),
+    ).select("product_id", "month", "actual", "c.*")
+    first_test = parse_month(min(test_months))
+    validation = long.where(
+        (F.col("month") < first_test)
+        & (F.col("month") >= F.add_months(first_test, -validation_months))
+        & F.col("forecast").isNotNull()
+    ).withColumn("_err", F.abs(F.col("actual") - F.col("forecast")))
+    # Pooled choice: one row per candidate, so the default is a tiny table.
+    pooled = validation.groupBy("model", "priority").agg(F.avg("_err").alias("_pooled"))
+    default = pooled.agg(
+        F.min_by(F.col("model"), F.struct("_pooled", "priority")).alias("default_model")
+    )
+    scored = validation.groupBy("product_id", "model", "priority").agg(F.avg("_err").alias("validation_mae"))
+    own = scored.groupBy("product_id").agg(
+        F.min_by(F.struct("model", "validation_mae"), F.struct("validation_mae", "priority")).alias("b")
+    ).select("product_id", F.col("b.model").alias("own_model"), F.col("b.validation_mae").alias("own_mae"))
+    with_default = scored.join(
+        default.select(F.col("default_model").alias("model"), F.lit(True).alias("_is_default")), "model"
+    ).select("product_id", F.col("model").alias("default_model"), F.col("validation_mae").alias("default_mae"))
+    choice = own.join(with_default, "product_id", "left").select(
+        "product_id",
+        F.when(
+            F.col("default_mae").isNull() | (F.col("own_mae") < (1 - margin) * F.col("default_mae")),
+            F.struct(F.col("own_model").alias("model"), F.col("own_mae").alias("validation_mae")),
+        )
+        .otherwise(F.struct(F.col("default_model").alias("model"), F.col("default_mae").alias("validation_mae")))
+        .alias("c"),
+    ).select("product_id", "c.model", "c.validation_mae")
+    tested = long.where(F.col("month").isin(*[parse_month(m) for m in test_months]))
+    baseline = tested.where(F.col("model") == names[0]).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("test_months"),
+        F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("baseline_mae"),
+    )
+    chosen = baseline.join(choice, "product_id", "left").withColumn(
+        "model", F.coalesce("model", F.lit(names[0]))
+    )
+    # Months the chosen model cannot forecast yet (too short a history) fall back
+    # to the baseline, so both are scored on the same months.
+    base_rows = tested.where(F.col("model") == names[0]).select(
+        "product_id", "month", "actual", F.col("forecast").alias("_base")
+    )
+    own_rows = tested.join(chosen.select("product_id", "model"), ["product_id", "model"]).select(
+        "product_id", "month", F.col("forecast").alias("_own")
+    )
+    learned = (
+        base_rows.join(own_rows, ["product_id", "month"], "left")
+        .withColumn("_f", F.coalesce("_own", "_base"))
+        .groupBy("product_id")
+        .agg(F.avg(F.abs(F.col("actual") - F.col("_f"))).alias("mae"))
+    )
+    return chosen.join(learned, "product_id", "left").select(
+        "product_id", "model", "validation_mae", "test_months", "mae", "baseline_mae"
+    )
+
+
+def run_learned_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learned_demand_forecast(_lines(Tables(spark, root)))

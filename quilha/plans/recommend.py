@@ -84,8 +84,8 @@ def attach_names(neighbours: DataFrame, products: DataFrame) -> DataFrame:
     return neighbours.join(names, "other_id", "left")
 
 
-def recommend_products(pairs: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
-    """For every purchased product, its ``k`` most similar other products."""
+def exact_neighbours(pairs: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``(product_id, rank, other_id, score)``: the ``k`` best neighbours of every purchased product."""
     sims = all_pairs_cosine(pairs)
     both = sims.select(
         F.col("product_a").alias("product_id"), F.col("product_b").alias("other_id"), "score"
@@ -95,7 +95,12 @@ def recommend_products(pairs: DataFrame, products: DataFrame, k: int = TOP_K) ->
         )
     )
     targets = pairs.select("product_id").distinct()
-    ranked = rank_neighbours(both, targets, lowest_product_ids(pairs, k + 1), k)
+    return rank_neighbours(both, targets, lowest_product_ids(pairs, k + 1), k)
+
+
+def recommend_products(pairs: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
+    """For every purchased product, its ``k`` most similar other products."""
+    ranked = exact_neighbours(pairs, k)
     return attach_names(ranked, products).select("product_id", "rank", "other_id", "name", "score")
 
 
@@ -171,3 +176,88 @@ def run_similar_to_named_product(spark: SparkSession, root: str) -> DataFrame:
 
 def run_user_item_matrix(spark: SparkSession, root: str) -> DataFrame:
     return user_item_matrix(_pairs(Tables(spark, root)))
+
+
+# --- approximate neighbours from MinHash signatures -------------------------------
+
+SIGNATURE_SIZE = 128
+# Largest signature matrix (bytes) shipped to every task; beyond it the exact job runs.
+SIGNATURE_BROADCAST_LIMIT = 256 * 1024 * 1024
+
+
+def minhash_signatures(pairs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
+    """Per product: buyer count and ``size`` MinHash values of its buyer set.
+
+    One partial + final aggregate of ``size`` minima; a customer who bought
+    every product adds one row per product, like anyone else.
+    """
+    hashes = [F.min(F.xxhash64(F.lit(i), F.col("customer_id"))).alias(f"h{i}") for i in range(size)]
+    signed = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"), *hashes)
+    return signed.select("product_id", "buyers", F.array(*[f"h{i}" for i in range(size)]).alias("signature"))
+
+
+def _score_against(signatures, k: int):
+    """Scores a batch of products against the broadcast signature matrix."""
+    import numpy as np
+    import pandas as pd
+
+    def score(batches):
+        ids, buyers, matrix = signatures.value
+        for batch in batches:
+            rows = np.stack(batch["signature"].to_numpy()).astype(np.int64)
+            own_buyers = batch["buyers"].to_numpy().astype(np.float64)
+            out_p, out_r, out_o, out_s = [], [], [], []
+            for r, pid in enumerate(batch["product_id"].to_numpy()):
+                jaccard = (matrix == rows[r]).mean(axis=1)
+                shared = jaccard * (own_buyers[r] + buyers) / (1.0 + jaccard)
+                cosine = shared / np.sqrt(own_buyers[r] * buyers)
+                cosine[ids == pid] = -1.0
+                order = np.lexsort((ids, -np.round(cosine, 12)))[:k]
+                order = order[ids[order] != pid]
+                out_p.extend([pid] * len(order))
+                out_r.extend(range(1, len(order) + 1))
+                out_o.extend(ids[order].tolist())
+                out_s.extend(cosine[order].tolist())
+            yield pd.DataFrame(
+                {"product_id": out_p, "rank": out_r, "other_id": out_o, "approx_score": out_s}
+            ).astype({"product_id": "int64", "rank": "int32", "other_id": "int64", "approx_score": "float64"})
+
+    return score
+
+
+def approx_similar_products(
+    pairs: DataFrame,
+    k: int = TOP_K,
+    size: int = SIGNATURE_SIZE,
+    broadcast_limit: int = SIGNATURE_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Approximate ``k`` nearest neighbours of every purchased product.
+
+    MinHash signatures estimate each pair's Jaccard overlap, which with the two
+    buyer counts gives the cosine.  The work no longer depends on how many
+    products each customer bought: signatures come from one aggregate, and
+    every task scores its share of products against the signature matrix,
+    whose size is bounded by the catalogue and checked before it is
+    broadcast.  Catalogues whose matrix exceeds ``broadcast_limit`` get the
+    exact neighbours instead.
+    """
+    import numpy as np
+
+    spark = pairs.sparkSession
+    signatures = minhash_signatures(pairs, size).checkpoint(eager=True)
+    products = signatures.count()
+    if products * (size + 2) * 8 > broadcast_limit:
+        exact = exact_neighbours(pairs, k)
+        return exact.select("product_id", "rank", "other_id", F.col("score").alias("approx_score"))
+    local = signatures.toPandas()
+    matrix = np.stack(local["signature"].to_numpy()).astype(np.int64) if products else np.zeros((0, size), np.int64)
+    shared = spark.sparkContext.broadcast(
+        (local["product_id"].to_numpy().astype(np.int64), local["buyers"].to_numpy().astype(np.float64), matrix)
+    )
+    scorer = _score_against(shared, k)
+    schema = "product_id long, rank int, other_id long, approx_score double"
+    return signatures.repartition(spark.sparkContext.defaultParallelism).mapInPandas(scorer, schema)
+
+
+def run_approx_similar_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx_similar_products(_pairs(Tables(spark, root)))

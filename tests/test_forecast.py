@@ -89,3 +89,37 @@ def test_matches_sql(spark, sf001, odd, name):
 
 def test_named_product_forecast_has_rows(spark, sf001):
     assert FC.run_named_product_forecast(spark, sf001).count() == 3
+
+
+def test_learned_forecast_beats_baseline_on_held_out_months(spark, sf001):
+    got = FC.run_learned_demand_forecast(spark, sf001).toPandas().dropna(subset=["mae", "baseline_mae"])
+    assert len(got) > 100
+    assert got["mae"].mean() < got["baseline_mae"].mean()
+    assert set(got["model"]) <= {
+        "moving_average_3", "last_month", "moving_average_2", "moving_average_6",
+        "moving_average_12", "same_month_last_year", "exponential_smoothing",
+    }
+
+
+def test_learned_candidates_match_brute_force(spark):
+    import numpy as np
+
+    months = [f"{y}-{m:02d}" for y in (2024, 2025) for m in range(1, 13)] + ["2026-01", "2026-02", "2026-03"]
+    rng = np.random.default_rng(11)
+    units = [int(u) for u in rng.integers(0, 20, len(months))]
+    lines = monthly_lines(spark, {1: dict(zip(months, units))})
+    series = FC.monthly_demand_filled(lines).withColumnRenamed("units", "actual")
+    cands = FC._candidate_forecasts("product_id", "month", "actual")
+    rows = series.select("month", "actual", *[c.alias(n) for n, c in cands.items()]).orderBy("month").collect()
+    x = np.array(units, dtype=float)
+    for t, row in enumerate(rows):
+        if t >= 12:
+            assert row.moving_average_12 == pytest.approx(x[t - 12:t].mean())
+            assert row.same_month_last_year == pytest.approx(x[t - 12])
+        if t >= 3:
+            assert row.moving_average_3 == pytest.approx(x[t - 3:t].mean())
+            hist = x[max(0, t - 12):t]
+            w = 0.5 ** np.arange(len(hist))[::-1]
+            assert row.exponential_smoothing == pytest.approx((hist * w).sum() / w.sum())
+        else:
+            assert row.moving_average_3 is None

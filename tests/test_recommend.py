@@ -82,3 +82,18 @@ def test_matches_sql(spark, sf001, odd, name):
     run = getattr(R, f"run_{name}")
     for root in (sf001, odd):
         assert_matches_sql(run(spark, root), root, reference_sql(name))
+
+
+def test_approx_neighbours_close_to_exact(spark, sf001):
+    approx = R.run_approx_similar_products(spark, sf001).toPandas()
+    exact = R.run_recommend_products(spark, sf001).toPandas()
+    assert set(approx["product_id"]) == set(exact["product_id"])
+    assert approx.groupby("product_id").size().max() <= 5
+    both = approx.merge(exact, on=["product_id", "other_id"])
+    assert len(both) / len(exact) > 0.4
+    assert (both["approx_score"] - both["score"]).abs().mean() < 0.1
+
+
+def test_approx_falls_back_to_exact_beyond_broadcast_limit(spark, pairs):
+    approx = R.approx_similar_products(pairs, broadcast_limit=1).where("product_id = 1").orderBy("rank")
+    assert [(r.rank, r.other_id) for r in approx.collect()] == [(1, 2), (2, 3), (3, 5), (4, 4)]
