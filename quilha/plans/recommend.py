@@ -22,6 +22,7 @@ from quilha.operators.similarity import (
     target_cosine,
 )
 from quilha.plans.forecast import DEFAULT_PRODUCT_NAME, first_product_named
+from quilha.session import checkpoint_dir
 from quilha.sources.tables import Tables
 
 TOP_K = 5
@@ -164,9 +165,16 @@ def run_item_cosine_all_pairs(spark: SparkSession, root: str) -> DataFrame:
     return item_cosine_all_pairs(_pairs(Tables(spark, root)))
 
 
+def _stored_pairs(spark: SparkSession, t: Tables) -> DataFrame:
+    """Purchase pairs written once to the checkpoint folder; the whole-catalogue
+    jobs read them several times (buyer counts, baskets, targets, fillers)."""
+    checkpoint_dir(spark)
+    return _pairs(t).checkpoint(eager=True)
+
+
 def run_recommend_products(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return recommend_products(_pairs(t), t.products)
+    return recommend_products(_stored_pairs(spark, t), t.products)
 
 
 def run_similar_to_named_product(spark: SparkSession, root: str) -> DataFrame:
@@ -244,6 +252,7 @@ def approx_similar_products(
     import numpy as np
 
     spark = pairs.sparkSession
+    checkpoint_dir(spark)
     signatures = minhash_signatures(pairs, size).checkpoint(eager=True)
     products = signatures.count()
     if products * (size + 2) * 8 > broadcast_limit:
@@ -260,4 +269,4 @@ def approx_similar_products(
 
 
 def run_approx_similar_products(spark: SparkSession, root: str) -> DataFrame:
-    return approx_similar_products(_pairs(Tables(spark, root)))
+    return approx_similar_products(_stored_pairs(spark, Tables(spark, root)))

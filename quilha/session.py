@@ -28,20 +28,27 @@ def build_session(app_name: str = "quilha", master: str | None = None) -> SparkS
     return builder.getOrCreate()
 
 
+# Private checkpoint folders made for sessions started without ``spark.checkpoint.dir``.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting is always
     honoured.  Only when it is unset (a laptop or a test run) is a fresh private
-    folder created and registered.
+    folder created, once per application, and registered with the context.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         folder = configured.rstrip("/")
     else:
-        folder = tempfile.mkdtemp(prefix="quilha-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+        if context.applicationId not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[context.applicationId] = tempfile.mkdtemp(prefix="quilha-checkpoints-")
+        folder = _LOCAL_FOLDERS[context.applicationId]
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder
 
 

@@ -29,7 +29,8 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quilha-test-ckpt-"))
+        # No shared folder configured: checkpoints go to a private test folder.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quilha-test-ckpt-"))
     yield session
 
 
