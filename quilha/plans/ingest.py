@@ -11,6 +11,8 @@ column types (metadata) ever reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,8 @@ from quilha.sources.schemas import column_types
 from quilha.sources.tables import Tables
 
 SAMPLE_RECORDS = 1000
+# Table writes submitted at once; each is its own Spark job sharing the cluster.
+PARALLEL_WRITES = 4
 
 
 # --- catalogue and type inference -------------------------------------------------
@@ -242,25 +246,39 @@ def load_bronze(spark: SparkSession, lines: DataFrame, target: str, mode: str =
     Returns rows per folder and table name.
     """
     records = parsed_records(spark, lines)
-    for table_name, columns in bronze_types(records).items():
+    write_bronze_tables(spark, records, target, mode)
+    return _file_counts(records).groupBy("folder", "table_name").agg(
+        F.sum("rows").cast("long").alias("rows")
+    )
+
+
+def write_bronze_tables(spark: SparkSession, records: DataFrame, target: str, mode: str) -> list[str]:
+    """Write each table's typed records; the tables are submitted as concurrent jobs."""
+    types = bronze_types(records)
+
+    def write(table_name: str) -> str:
         path = f"{target.rstrip('/')}/{table_name}"
+        columns = types[table_name]
         existing = _existing_types(spark, path) if mode == "append" else None
         if existing:
             columns = [(c, existing.get(c, t)) for c, t in columns]
         typed_table(records, table_name, columns).write.mode(mode).parquet(path)
-    return _file_counts(records).groupBy("folder", "table_name").agg(
-        F.sum("rows").cast("long").alias("rows")
-    )
+        return table_name
+
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(types)))) as pool:
+        return list(pool.map(write, sorted(types)))
 
 
 def parsed_records(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """CSV records written once to the shared checkpoint folder.
+    """CSV records written once, partitioned by table name, to the shared folder.
 
-    Several table loads read them, so the parse runs once and the lineage back
-    to the raw lines is cut (a lost executor does not force a re-parse).
+    Every table load reads them, so the parse runs once, the lineage back to
+    the raw lines is cut (a lost executor does not force a re-parse), and each
+    load reads only its own table's partition.
     """
-    checkpoint_dir(spark)
-    return csv_records(lines).checkpoint(eager=True)
+    path = scratch_path(spark, "landing-records")
+    csv_records(lines).write.partitionBy("table_name").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _existing_types(spark: SparkSession, path: str) -> dict[str, str] | None:
@@ -276,8 +294,8 @@ def reload_bronze_overwrite(spark: SparkSession, lines: DataFrame, target: str)
 
     Rows and files per table name; running it twice leaves identical tables.
     """
-    load_bronze(spark, lines, target, mode="overwrite")
     records = parsed_records(spark, lines)
+    write_bronze_tables(spark, records, target, "overwrite")
     return _file_counts(records).groupBy("table_name").agg(
         F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("files")
     )
