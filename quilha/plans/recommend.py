@@ -19,6 +19,7 @@ from quilha.operators.sales import buyer_pairs, sales_lines
 from quilha.operators.similarity import (
     all_pairs_cosine,
     buyer_counts,
+    cosine_score,
     target_cosine,
 )
 from quilha.plans.forecast import DEFAULT_PRODUCT_NAME, first_product_named
@@ -189,6 +190,8 @@ def run_user_item_matrix(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate neighbours from MinHash signatures -------------------------------
 
 SIGNATURE_SIZE = 128
+# Estimated neighbours per product that are scored exactly.
+CANDIDATES = 50
 # Largest signature matrix (bytes) shipped to every task; beyond it the exact job runs.
 SIGNATURE_BROADCAST_LIMIT = 256 * 1024 * 1024
 
@@ -204,8 +207,9 @@ def minhash_signatures(pairs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFram
     return signed.select("product_id", "buyers", F.array(*[f"h{i}" for i in range(size)]).alias("signature"))
 
 
-def _score_against(signatures, k: int):
-    """Scores a batch of products against the broadcast signature matrix."""
+def _score_against(signatures, keep: int):
+    """Scores a batch of products against the broadcast signature matrix and
+    keeps each product's ``keep`` best estimates."""
     import numpy as np
     import pandas as pd
 
@@ -214,21 +218,20 @@ def _score_against(signatures, k: int):
         for batch in batches:
             rows = np.stack(batch["signature"].to_numpy()).astype(np.int64)
             own_buyers = batch["buyers"].to_numpy().astype(np.float64)
-            out_p, out_r, out_o, out_s = [], [], [], []
+            out_p, out_o, out_s = [], [], []
             for r, pid in enumerate(batch["product_id"].to_numpy()):
                 jaccard = (matrix == rows[r]).mean(axis=1)
                 shared = jaccard * (own_buyers[r] + buyers) / (1.0 + jaccard)
                 cosine = shared / np.sqrt(own_buyers[r] * buyers)
                 cosine[ids == pid] = -1.0
-                order = np.lexsort((ids, -np.round(cosine, 12)))[:k]
-                order = order[ids[order] != pid]
+                order = np.lexsort((ids, -cosine))[:keep]
+                order = order[(ids[order] != pid) & (cosine[order] > 0)]
                 out_p.extend([pid] * len(order))
-                out_r.extend(range(1, len(order) + 1))
                 out_o.extend(ids[order].tolist())
                 out_s.extend(cosine[order].tolist())
-            yield pd.DataFrame(
-                {"product_id": out_p, "rank": out_r, "other_id": out_o, "approx_score": out_s}
-            ).astype({"product_id": "int64", "rank": "int32", "other_id": "int64", "approx_score": "float64"})
+            yield pd.DataFrame({"product_id": out_p, "other_id": out_o, "estimate": out_s}).astype(
+                {"product_id": "int64", "other_id": "int64", "estimate": "float64"}
+            )
 
     return score
 
@@ -237,17 +240,23 @@ def approx_similar_products(
     pairs: DataFrame,
     k: int = TOP_K,
     size: int = SIGNATURE_SIZE,
+    candidates: int = CANDIDATES,
     broadcast_limit: int = SIGNATURE_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Approximate ``k`` nearest neighbours of every purchased product.
 
     MinHash signatures estimate each pair's Jaccard overlap, which with the two
-    buyer counts gives the cosine.  The work no longer depends on how many
-    products each customer bought: signatures come from one aggregate, and
-    every task scores its share of products against the signature matrix,
-    whose size is bounded by the catalogue and checked before it is
-    broadcast.  Catalogues whose matrix exceeds ``broadcast_limit`` get the
-    exact neighbours instead.
+    buyer counts gives an estimated cosine.  Each product keeps its
+    ``candidates`` best estimates, and only those pairs are scored exactly:
+    the product's buyers are joined to their purchases of the candidates, so
+    the work is ``candidates`` times the purchase pairs, never the sum of
+    squared basket sizes.  Signatures come from one aggregate; every task
+    scores its share of products against the signature matrix, whose size is
+    bounded by the catalogue and checked before it is broadcast.  Catalogues
+    whose matrix exceeds ``broadcast_limit`` get the exact neighbours instead.
+    Short lists are filled with zero-score products by id, as in
+    :func:`recommend_products`.  Columns: product_id, rank, other_id, score
+    (exact cosine of the pair).
     """
     import numpy as np
 
@@ -256,16 +265,33 @@ def approx_similar_products(
     signatures = minhash_signatures(pairs, size).checkpoint(eager=True)
     products = signatures.count()
     if products * (size + 2) * 8 > broadcast_limit:
-        exact = exact_neighbours(pairs, k)
-        return exact.select("product_id", "rank", "other_id", F.col("score").alias("approx_score"))
+        return exact_neighbours(pairs, k).select("product_id", "rank", "other_id", "score")
     local = signatures.toPandas()
     matrix = np.stack(local["signature"].to_numpy()).astype(np.int64) if products else np.zeros((0, size), np.int64)
     shared = spark.sparkContext.broadcast(
         (local["product_id"].to_numpy().astype(np.int64), local["buyers"].to_numpy().astype(np.float64), matrix)
     )
-    scorer = _score_against(shared, k)
-    schema = "product_id long, rank int, other_id long, approx_score double"
-    return signatures.repartition(spark.sparkContext.defaultParallelism).mapInPandas(scorer, schema)
+    schema = "product_id long, other_id long, estimate double"
+    nominated = signatures.repartition(spark.sparkContext.defaultParallelism).mapInPandas(
+        _score_against(shared, candidates), schema
+    )
+    # Exact shared buyers of the nominated pairs only.
+    reached = pairs.join(nominated.select("product_id", "other_id"), "product_id").select(
+        "customer_id", "product_id", "other_id"
+    )
+    bought = pairs.select("customer_id", F.col("product_id").alias("other_id"))
+    shared_counts = reached.join(bought, ["customer_id", "other_id"], "left_semi").groupBy(
+        "product_id", "other_id"
+    ).agg(F.count(F.lit(1)).alias("shared"))
+    counts = signatures.select("product_id", "buyers")
+    scored = (
+        shared_counts.join(counts.withColumnRenamed("buyers", "_ba"), "product_id")
+        .join(counts.select(F.col("product_id").alias("other_id"), F.col("buyers").alias("_bo")), "other_id")
+        .select("product_id", "other_id", cosine_score("shared", "_ba", "_bo").alias("score"))
+    )
+    targets = counts.select("product_id")
+    ranked = rank_neighbours(scored, targets, lowest_product_ids(pairs, k + 1), k)
+    return ranked.select("product_id", "rank", "other_id", "score")
 
 
 def run_approx_similar_products(spark: SparkSession, root: str) -> DataFrame:

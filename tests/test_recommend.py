@@ -89,11 +89,16 @@ def test_approx_neighbours_close_to_exact(spark, sf001):
     exact = R.run_recommend_products(spark, sf001).toPandas()
     assert set(approx["product_id"]) == set(exact["product_id"])
     assert approx.groupby("product_id").size().max() <= 5
-    both = approx.merge(exact, on=["product_id", "other_id"])
-    assert len(both) / len(exact) > 0.4
-    assert (both["approx_score"] - both["score"]).abs().mean() < 0.1
+    both = approx.merge(exact, on=["product_id", "other_id"], suffixes=("_a", "_e"))
+    assert len(both) / len(exact) > 0.8
+    assert (both["score_a"] - both["score_e"]).abs().max() < 1e-12
 
 
 def test_approx_falls_back_to_exact_beyond_broadcast_limit(spark, pairs):
     approx = R.approx_similar_products(pairs, broadcast_limit=1).where("product_id = 1").orderBy("rank")
     assert [(r.rank, r.other_id) for r in approx.collect()] == [(1, 2), (2, 3), (3, 5), (4, 4)]
+
+
+def test_approx_small_catalogue_is_exact(spark, pairs):
+    approx = R.approx_similar_products(pairs).where("product_id = 1").orderBy("rank")
+    assert [(r.rank, r.other_id) for r in approx.collect()] == [(1, 2), (2, 3), (3, 5), (4, 4)]
