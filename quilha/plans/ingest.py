@@ -372,11 +372,10 @@ def silver_typed_landing(
     )
     if target is not None:
         checked = checked.checkpoint(eager=True)
+        # Good records keep their file's header so they bind and type like a load.
         good = checked.where(F.col("reason").isNull()).select(*records.columns)
-        for table_name, columns in bronze_types(good.unionByName(records.where("record_no = 1"))).items():
-            typed_table(
-                good.unionByName(records.where("record_no = 1")), table_name, columns
-            ).write.mode("overwrite").parquet(f"{target.rstrip('/')}/silver/{table_name}")
+        kept = good.unionByName(records.where(F.col("record_no") == 1))
+        write_bronze_tables(spark, kept, f"{target.rstrip('/')}/silver", "overwrite")
         checked.where(F.col("reason").isNotNull()).select(
             "table_name", "path", F.col("first_line").alias("line"), "reason", "cells"
         ).write.mode("overwrite").parquet(f"{target.rstrip('/')}/quarantine")
