@@ -91,7 +91,22 @@ def test_sales_lines_gold_table_matches_sql(spark, sf001, odd):
 
 
 def test_dashboard_datasets(spark, sf001, workdir):
-    from quilha.plans import marts
+    from quilha.plans import forecast, marts, recommend, weekday
+    from tests.helpers import assert_rows_match
 
     counts = {r.dataset: r.rows for r in marts.refresh_dashboard(spark, sf001, workdir).collect()}
     assert counts["weekday"] == 7 and counts["neighbours"] == 5 and counts["forecast"] == 3
+    stored_weekday = spark.read.parquet(f"{workdir}/dashboard_weekday").collect()
+    assert_rows_match(
+        stored_weekday,
+        weekday.run_weekday_sales(spark, sf001).select("weekday", "weekday_name", "avg_sales", "zero_days").collect(),
+    )
+    name = forecast.DEFAULT_PRODUCT_NAME
+    assert_rows_match(
+        spark.read.parquet(f"{workdir}/dashboard_forecast").collect(),
+        forecast.run_pooled_name_forecast(spark, sf001).where(f"product_name = '{name}'").collect(),
+    )
+    assert_rows_match(
+        spark.read.parquet(f"{workdir}/dashboard_neighbours").collect(),
+        recommend.run_similar_to_named_product(spark, sf001).select("rank", "name", "score").collect(),
+    )

@@ -111,3 +111,59 @@ def test_scans_prune_columns_and_push_filters(spark, sf0001):
     plan = _plan(run_weekday_sales(spark, sf0001))
     assert "PushedFilters: [IsNotNull(channel), EqualTo(channel,pos)]" in plan
     assert "ReadSchema: struct<channel:string,total:decimal(18,2),created_at:timestamp_ntz>" in plan
+
+
+def _python_shape(text: str) -> dict:
+    """Shape counts of one file with Python's csv module, tracking physical lines."""
+    lines = text.split("\n")
+    reader = csv.reader(io.StringIO(text))
+    records, spans = [], []
+    last = 0
+    for row in reader:
+        spans.append(reader.line_num - last)
+        last = reader.line_num
+        records.append(row)
+    blanks = sum(1 for r, span in zip(records, spans) if r == [])
+    kept = [(r, s) for r, s in zip(records, spans) if r != []]
+    header, data = kept[0][0], kept[1:]
+    tokens = ref.TOKENS
+    return {
+        "records": len(data),
+        "short_records": sum(len(r) < len(header) for r, _ in data),
+        "long_records": sum(len(r) > len(header) for r, _ in data),
+        "multiline_records": sum(s > 1 for _, s in data),
+        "blank_lines": blanks,
+        "empty_cells": sum(c == "" for r, _ in data for c in r),
+        "token_cells": sum(c in tokens for r, _ in data for c in r),
+        "_lines": len(lines),
+    }
+
+
+def test_shape_profile_and_ddl_on_random_files(spark):
+    from quilha.plans.ingest import csv_shape_profile, infer_folder_ddl
+
+    # Made-up files: random cells, ragged rows, blank lines and null tokens.
+    rng = random.Random(99)
+    files = {}
+    for i in range(40):
+        text = _random_file(rng)
+        extra = [rng.choice(["NA", "", "null", "x"]) for _ in range(3)]
+        files[f"landing/b{i % 2}/f{i}.csv"] = text + "\n" + ",".join(extra)
+    rows = [(p, n + 1, line) for p, t in files.items() for n, line in enumerate(t.split("\n"))]
+    lines = spark.createDataFrame(rows, "path string, line_number long, line string")
+    got = {(r.folder, r.file_name): r.asDict() for r in csv_shape_profile(lines).collect()}
+    for path, text in files.items():
+        folder, name = path.rsplit("/", 1)
+        want = _python_shape(text)
+        row = got[(folder, name)]
+        for measure in ("records", "short_records", "long_records", "multiline_records", "blank_lines",
+                        "empty_cells", "token_cells"):
+            assert row[measure] == want[measure], (path, measure)
+    ddl = {(r.folder, r.table_name): r.ddl for r in infer_folder_ddl(lines).collect()}
+    for path, text in files.items():
+        folder, name = path.rsplit("/", 1)
+        columns = ref.infer(text)
+        expected = f"CREATE TABLE {name[:-4].lower()} (\n" + ",\n".join(
+            f"    {column} {kind}" for _, column, kind in columns
+        ) + "\n);\n\n"
+        assert ddl[(folder, name[:-4].lower())] == expected
