@@ -59,7 +59,7 @@ def csv_catalog(lines: DataFrame) -> DataFrame:
 
 def classify_values(lines: DataFrame, sample: int = SAMPLE_RECORDS) -> DataFrame:
     """Kind of every distinct sampled cell value per file and header column."""
-    cells = data_cells(csv_records(lines), sample)
+    cells = data_cells(csv_records(lines, last_record=sample + 1), sample)
     distinct = cells.select("path", "column_name", "value").distinct()
     return distinct.withColumn("kind", cell_kind(F.col("value")))
 
@@ -109,7 +109,7 @@ def _file_schema(records: DataFrame, sample: int | None, tokens=None) -> DataFra
 
 def infer_schema(lines: DataFrame, sample: int = SAMPLE_RECORDS) -> DataFrame:
     """Column types decided by the first ``sample`` data records of every CSV file."""
-    schema = _file_schema(csv_records(lines), sample)
+    schema = _file_schema(csv_records(lines, last_record=sample + 1), sample)
     return schema.select("folder", "table_name", "ordinal", "column_name", "type")
 
 

@@ -126,16 +126,20 @@ def assemble_records(classified: DataFrame) -> DataFrame:
     return records.withColumn("cells", split_cells(F.col("text"))).drop("text")
 
 
-def csv_records(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
+def csv_records(lines: DataFrame, block: int = LINE_BLOCK, last_record: int | None = None) -> DataFrame:
     """One row per CSV record of every ``.csv`` file.
 
     Columns: ``path, folder, file_name, table_name, record_no`` (1 = header),
     ``first_line``, ``physical_lines`` and ``cells`` (array of strings).
     Records spanning several lines are assembled by a group on
     ``(path, record_no)``; single-line records are the norm, so the groups
-    stay tiny.
+    stay tiny.  ``last_record`` keeps only the records numbered up to it, so a
+    sample of a huge file is assembled without touching the rest.
     """
-    return assemble_records(classify_lines(csv_lines(lines), block))
+    classified = classify_lines(csv_lines(lines), block)
+    if last_record is not None:
+        classified = classified.where(F.col("record_no") <= last_record)
+    return assemble_records(classified)
 
 
 def headers(records: DataFrame) -> DataFrame:
