@@ -17,6 +17,7 @@ from quilha.functions.money import money_sum
 from quilha.functions.text import digits_only
 from quilha.operators.sales import sales_lines
 from quilha.operators.versions import current_orders, distinct_items
+from quilha.session import stage
 from quilha.sources.tables import Tables
 
 
@@ -121,7 +122,12 @@ def customer_profile(
     """Per customer over current order versions: first and last order, order count,
     revenue, ticket, category breadth and favourite category (most units, ties to
     the lower id)."""
-    current = current_orders(orders).where(F.col("customer_id").isNotNull())
+    # Read twice (order measures and lines), so computed once and staged,
+    # with only the columns used here.
+    used = orders.select("id", "customer_id", "channel", "status", "total", "created_at", "updated_at")
+    current = stage(
+        current_orders(used).where(F.col("customer_id").isNotNull()), "current-orders"
+    )
     per_customer = current.groupBy("customer_id").agg(
         F.min("created_at").alias("first_order_at"),
         F.max("created_at").alias("last_order_at"),

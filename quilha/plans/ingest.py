@@ -29,7 +29,7 @@ from quilha.functions.kinds import (
     rank_to_type,
 )
 from quilha.functions.text import strip_whitespace
-from quilha.session import scratch_path
+from quilha.session import scratch_path, stage
 from quilha.sources.landing import (
     assemble_records,
     classify_lines,
@@ -59,7 +59,8 @@ def csv_catalog(lines: DataFrame) -> DataFrame:
 
 def classify_values(lines: DataFrame, sample: int = SAMPLE_RECORDS) -> DataFrame:
     """Kind of every distinct sampled cell value per file and header column."""
-    cells = data_cells(csv_records(lines, last_record=sample + 1), sample)
+    records = stage(csv_records(lines, last_record=sample + 1), "sampled-records")
+    cells = data_cells(records, sample)
     distinct = cells.select("path", "column_name", "value").distinct()
     return distinct.withColumn("kind", cell_kind(F.col("value")))
 
@@ -109,19 +110,20 @@ def _file_schema(records: DataFrame, sample: int | None, tokens=None) -> DataFra
 
 def infer_schema(lines: DataFrame, sample: int = SAMPLE_RECORDS) -> DataFrame:
     """Column types decided by the first ``sample`` data records of every CSV file."""
-    schema = _file_schema(csv_records(lines, last_record=sample + 1), sample)
+    records = stage(csv_records(lines, last_record=sample + 1), "sampled-records")
+    schema = _file_schema(records, sample)
     return schema.select("folder", "table_name", "ordinal", "column_name", "type")
 
 
 def full_scan_schema(lines: DataFrame) -> DataFrame:
     """Column types over all records, with a Spark type that holds every value."""
-    schema = _file_schema(csv_records(lines), None)
+    schema = _file_schema(stage(csv_records(lines), "landing-records"), None)
     return schema.select("folder", "table_name", "ordinal", "column_name", "type", "safe_type")
 
 
 def schema_drift_report(lines: DataFrame, sample: int = SAMPLE_RECORDS) -> DataFrame:
     """Columns whose sampled type differs from their type over the whole file."""
-    records = csv_records(lines)
+    records = stage(csv_records(lines), "landing-records")
     sampled = _file_schema(records, sample).select(
         "path", "folder", "table_name", "ordinal", "column_name", F.col("type").alias("sampled_type")
     )
@@ -307,7 +309,7 @@ def reload_bronze_overwrite(spark: SparkSession, lines: DataFrame, target: str)
 def csv_shape_profile(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Per CSV file: records, short, long and multi-line records, blank lines,
     empty cells and null-token cells."""
-    classified = classify_lines(csv_lines(lines))
+    classified = stage(classify_lines(csv_lines(lines)), "classified-lines")
     blanks = classified.groupBy("path").agg(F.count_if("blank").alias("blank_lines"))
     records = assemble_records(classified)
     width = headers(records).groupBy("path").agg(F.count(F.lit(1)).alias("_width"))
