@@ -20,6 +20,7 @@ from tests.tables import frame, order
         "order_total_outliers",
         "product_margin",
         "best_sellers",
+        "monthly_channel_sales",
     ],
 )
 def test_matches_sql(spark, sf001, odd, name):
@@ -73,3 +74,18 @@ def test_category_tree_orphans_and_cycles(spark):
     assert got[4] == (4, 0, "Orphan")
     assert got[5] == (None, None, None) and got[6] == (None, None, None)
     assert got[7] == (None, None, None)
+
+
+def test_monthly_channel_sales_nets_out_void_orders(spark):
+    rows = [
+        order(1, 1, "10.00", created_at="2026-01-05 10:00:00", channel=" POS"),
+        order(1, 1, "10.00", created_at="2026-01-05 10:00:00", channel=" POS", status="cancelled",
+              updated_at="2026-01-09 00:00:00"),
+        order(2, 2, "5.00", created_at="2026-01-20 10:00:00", channel="pos"),
+        order(3, 2, None, created_at="2026-02-01 10:00:00", channel="e-commerce"),
+    ]
+    got = {(r.month.isoformat(), r.channel): r for r in S.monthly_channel_sales(frame(spark, "store_orders", rows)).collect()}
+    jan = got[("2026-01-01", "pos")]
+    assert (jan.orders, str(jan.revenue), jan.void_orders, str(jan.net_revenue)) == (2, "15.00", 1, "5.00")
+    feb = got[("2026-02-01", "ecommerce")]
+    assert feb.revenue is None and feb.net_revenue is None
