@@ -248,3 +248,11 @@ def test_cli_writes_ddl_scripts(spark, landing, workdir):
     scripts = glob.glob(f"{workdir}/ddl/folder=batch_000/*.txt")
     text = "".join(open(p, encoding="utf-8").read() for p in scripts)
     assert text.startswith("CREATE TABLE attributes (\n") and "CREATE TABLE stock_movements (" in text
+
+
+def test_csv_catalog_matches_sql(spark, sf001, odd):
+    from quilha.plans import reference_sql
+    from tests.helpers import assert_matches_sql
+
+    for root in (sf001, odd):
+        assert_matches_sql(I.run_csv_catalog(spark, root), root, reference_sql("csv_catalog"))
