@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from quilha.plans.ingest import bronze_types, csv_scan, typed_table
@@ -46,7 +47,9 @@ def file_lines(files: DataFrame) -> DataFrame:
     return exploded.select("path", (F.col("_i") + 1).cast("long").alias("line_number"), "line")
 
 
-def stock_on_hand_stream(files: DataFrame, target: str, checkpoint: str) -> None:
+def stock_on_hand_stream(
+    files: DataFrame, target: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
     """Running stock per variant and location from ``stock_movements.csv`` files.
 
     Each movement id counts once, at its first occurrence (earlier folder,
@@ -112,7 +115,7 @@ def stock_on_hand_stream(files: DataFrame, target: str, checkpoint: str) -> None
         )
         replace_rows(spark, rows, stock_table, keys, "location_id")
 
-    run_available(files.writeStream.foreachBatch(update), checkpoint)
+    return run_available(files.writeStream.foreachBatch(update), checkpoint, every)
 
 
 def read_stock_on_hand(spark: SparkSession, target: str) -> DataFrame:
@@ -121,7 +124,9 @@ def read_stock_on_hand(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def bronze_ingest_stream(files: DataFrame, target: str, checkpoint: str) -> None:
+def bronze_ingest_stream(
+    files: DataFrame, target: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
     """Load every landed ``.csv`` file exactly once into the bronze tables under ``target``.
 
     Each micro-batch writes its records into a ``_batch`` partition of every
@@ -151,7 +156,7 @@ def bronze_ingest_stream(files: DataFrame, target: str, checkpoint: str) -> None
             "_batch"
         ).parquet(log_table)
 
-    run_available(files.writeStream.foreachBatch(load), checkpoint)
+    return run_available(files.writeStream.foreachBatch(load), checkpoint, every)
 
 
 def bronze_ingest_summary(spark: SparkSession, target: str) -> DataFrame:

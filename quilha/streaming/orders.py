@@ -9,6 +9,7 @@ lateness, so operator state is kept for every order id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from quilha.functions.calendar import month_start, sale_date, weekday_number
@@ -30,13 +31,23 @@ def read_order_feed(spark: SparkSession, feed: str, schema, files_per_batch: int
     return reader.parquet(feed)
 
 
-def run_available(query_writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress stays in ``checkpoint``."""
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_available(query_writer, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Start the query with its progress in ``checkpoint``.
+
+    By default everything available now is processed and the call returns
+    when it is done; with ``every`` (such as ``"1 minute"``) the query keeps
+    running on that interval and is returned to the caller.
+    """
+    writer = query_writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
-def order_state_stream(feed: DataFrame, target: str, checkpoint: str) -> None:
+def order_state_stream(
+    feed: DataFrame, target: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
     """Keep the current state of every order at ``target``.
 
     Per id the state is the row with the greatest ``updated_at`` seen so far
@@ -61,7 +72,7 @@ def order_state_stream(feed: DataFrame, target: str, checkpoint: str) -> None:
         )
         replace_rows(spark, rows, target, ["id"], "id_block")
 
-    run_available(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return run_available(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
 
 
 def read_order_state(spark: SparkSession, target: str) -> DataFrame:
@@ -69,8 +80,8 @@ def read_order_state(spark: SparkSession, target: str) -> DataFrame:
 
 
 def daily_channel_sales_stream(
-    feed: DataFrame, target: str, checkpoint: str, sequence: str = "_seq"
-) -> None:
+    feed: DataFrame, target: str, checkpoint: str, sequence: str = "_seq", every: str | None = None
+) -> StreamingQuery | None:
     """Running order count and sales per channel and day at ``target``.
 
     Each order id counts once, with the values of its first row in arrival
@@ -103,7 +114,7 @@ def daily_channel_sales_stream(
         )
         replace_rows(spark, recount, daily_table, ["channel", "sale_date"], "sale_month")
 
-    run_available(firsts.writeStream.outputMode("update").foreachBatch(update), checkpoint)
+    return run_available(firsts.writeStream.outputMode("update").foreachBatch(update), checkpoint, every)
 
 
 def read_daily_channel_sales(spark: SparkSession, target: str) -> DataFrame:
@@ -111,8 +122,8 @@ def read_daily_channel_sales(spark: SparkSession, target: str) -> DataFrame:
 
 
 def weekday_sales_stream(
-    feed: DataFrame, target: str, checkpoint: str, channel: str = STORE_CHANNEL
-) -> None:
+    feed: DataFrame, target: str, checkpoint: str, channel: str = STORE_CHANNEL, every: str | None = None
+) -> StreamingQuery | None:
     """Weekday averages of store sales at ``target``, refreshed after every batch.
 
     The streaming aggregate keeps one row per sale date (bounded by the
@@ -134,7 +145,7 @@ def weekday_sales_stream(
         )
         overwrite_table(weekday_average(calendar), target)
 
-    run_available(daily.writeStream.outputMode("complete").foreachBatch(refresh), checkpoint)
+    return run_available(daily.writeStream.outputMode("complete").foreachBatch(refresh), checkpoint, every)
 
 
 def read_weekday_sales(spark: SparkSession, target: str) -> DataFrame:
