@@ -8,6 +8,8 @@ Examples::
     python -m quilha product-forecast --tables /data/tables --name "Fita de Vedação Marítima 19mm"
     python -m quilha infer-ddl --landing /landing/bronze --out /ddl
     python -m quilha load-bronze --landing /landing/bronze --target /lake/bronze
+    python -m quilha stream-bronze --landing /landing/bronze --target /lake/bronze --checkpoint /ckpt/bronze --every "5 minutes"
+    python -m quilha stream-stock --landing /landing/bronze --target /lake/stock --checkpoint /ckpt/stock
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from quilha.sources.landing import read_landing_folder
 from quilha.sources.tables import Tables
 
 
-def _emit(df, out: str | None, show: int = 50) -> None:
+def _emit(df, out: str | None, replace: bool = False, show: int = 50) -> None:
+    """Write the result to ``out`` (an existing folder only with ``replace``) or print it."""
     if out:
-        df.write.mode("overwrite").parquet(out)
+        df.write.mode("overwrite" if replace else "errorifexists").parquet(out)
     else:
         df.show(show, truncate=False)
 
@@ -30,6 +33,7 @@ def _emit(df, out: str | None, show: int = 50) -> None:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quilha", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--replace", action="store_true", help="replace an existing --out folder")
     sub = parser.add_subparsers(dest="command", required=True)
 
     p = sub.add_parser("weekday", help="average store sales per weekday over a full calendar")
@@ -62,43 +66,61 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target", required=True)
     p.add_argument("--overwrite", action="store_true", help="replace the tables instead of appending")
 
+    for name, text in (
+        ("stream-bronze", "load every newly landed CSV file into the bronze tables exactly once"),
+        ("stream-stock", "keep stock on hand current from landed stock movement files"),
+    ):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("--landing", required=True)
+        p.add_argument("--target", required=True)
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--every", help="keep running on this interval, e.g. '5 minutes'")
+
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
 
     if args.command == "weekday":
         from quilha.plans.weekday import weekday_sales
 
-        _emit(weekday_sales(Tables(spark, args.tables).store_orders), args.out)
+        _emit(weekday_sales(Tables(spark, args.tables).store_orders), args.out, args.replace)
     elif args.command == "forecast":
         from quilha.operators.sales import sales_lines
         from quilha.plans.forecast import demand_forecast_backtest
 
         t = Tables(spark, args.tables)
         lines = sales_lines(t.store_orders, t.order_items, t.product_variants, t.products)
-        _emit(demand_forecast_backtest(lines, tuple(args.test_months), args.end, args.window), args.out)
+        _emit(demand_forecast_backtest(lines, tuple(args.test_months), args.end, args.window), args.out, args.replace)
     elif args.command == "product-forecast":
         from quilha.operators.sales import sales_lines
         from quilha.plans.forecast import named_product_forecast
 
         t = Tables(spark, args.tables)
         lines = sales_lines(t.store_orders, t.order_items, t.product_variants, t.products)
-        _emit(named_product_forecast(lines, t.products, args.name), args.out)
+        _emit(named_product_forecast(lines, t.products, args.name), args.out, args.replace)
     elif args.command == "recommend":
         from quilha.operators.sales import buyer_pairs, sales_lines
         from quilha.plans.recommend import recommend_products
 
         t = Tables(spark, args.tables)
         pairs = buyer_pairs(sales_lines(t.store_orders, t.order_items, t.product_variants, t.products))
-        _emit(recommend_products(pairs, t.products, args.k), args.out)
+        _emit(recommend_products(pairs, t.products, args.k), args.out, args.replace)
     elif args.command == "infer-ddl":
         from quilha.plans.ingest import infer_folder_ddl, write_ddl_scripts
 
-        write_ddl_scripts(infer_folder_ddl(read_landing_folder(spark, args.landing)), args.out)
+        write_ddl_scripts(infer_folder_ddl(read_landing_folder(spark, args.landing)), args.out, args.replace)
     elif args.command == "load-bronze":
         from quilha.plans.ingest import load_bronze
 
         mode = "overwrite" if args.overwrite else "append"
         load_bronze(spark, read_landing_folder(spark, args.landing), args.target, mode).show(100, False)
+    elif args.command in ("stream-bronze", "stream-stock"):
+        from quilha.streaming import landing
+
+        files = landing.read_landed_files(spark, args.landing, files_per_batch=100)
+        job = landing.bronze_ingest_stream if args.command == "stream-bronze" else landing.stock_on_hand_stream
+        query = job(files, args.target, args.checkpoint, args.every)
+        if query is not None:
+            query.awaitTermination()
     return 0
 
 

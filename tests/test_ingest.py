@@ -256,3 +256,21 @@ def test_csv_catalog_matches_sql(spark, sf001, odd):
 
     for root in (sf001, odd):
         assert_matches_sql(I.run_csv_catalog(spark, root), root, reference_sql("csv_catalog"))
+
+
+def test_cli_streams_landed_files_once(spark, landing, workdir):
+    from quilha.cli import main
+    from quilha.streaming.landing import bronze_ingest_summary
+
+    _, files = landing
+    _write_files(workdir, files)
+    args = ["stream-bronze", "--landing", f"{workdir}/bronze", "--target", f"{workdir}/lake",
+            "--checkpoint", f"{workdir}/ckpt"]
+    assert main(args) == 0
+    assert main(args) == 0
+    got = {r.table_name: (r.rows, r.files) for r in bronze_ingest_summary(spark, f"{workdir}/lake").collect()}
+    want_rows = {
+        p.rsplit("/", 1)[1][:-4].lower(): len(ref.records(t)) - 1 for p, t in _csv_files(files).items()
+    }
+    assert {t: rows for t, (rows, _) in got.items()} == want_rows
+    assert all(n == 1 for _, n in got.values())
