@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quilha.llm.components import connected_components
+from quilha.llm.tiles import tiled
 from quilha.llm.words import ASCII_MARKS, Words, hash_spans, mix, slices, split_words, word_rule
 from quilha.session import stage
 
@@ -30,7 +31,6 @@ THRESHOLD = 0.8
 RECALL = 0.999999
 LEAF = 2048
 DEPTH = 3
-BLOCK = 1024
 
 _RULE = word_rule(ASCII_MARKS, ignore_case=True)
 _TOP = float(1 << 64)
@@ -230,23 +230,6 @@ def _children(n: int, threshold: float):
     return children
 
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """Deals large buckets into tiles, so that no task compares more than two blocks.
-
-    Members of block i go to the tiles (i, j) of all blocks j; each pair of
-    members meets in exactly one tile.
-    """
-    blocks = F.ceil(F.col("members") / F.when(F.col("members") > LEAF, BLOCK).otherwise(LEAF)).cast("int")
-    return (
-        members.withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.hash("id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile_a", F.least("block", "other"))
-        .withColumn("tile_b", F.greatest("block", "other"))
-        .drop("other", "blocks")
-    )
-
-
 _TILE = ["bucket", "tile_a", "tile_b"]
 _MEMBER = [*_TILE, "block", "id", "copies", "leaves", "sketch", "size"]
 
@@ -255,7 +238,7 @@ def _compare(leaves: DataFrame, classes: DataFrame, docs: DataFrame, n: int, thr
     """Per tile and class: ``id``, ``root`` (a class it hangs together with) and ``links``."""
     own = leaves.groupBy("id").agg(F.sort_array(F.collect_set("bucket")).alias("leaves"))
     details = classes.join(own, "id").select("id", "size", "sketch", "copies", "leaves")
-    tiles = _tiled(leaves.join(details, "id"))
+    tiles = tiled(leaves.join(details, "id"), "members", "id", LEAF)
     close = stage(
         tiles.groupBy(*_TILE).applyInArrow(
             _likely(threshold),

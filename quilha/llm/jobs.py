@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from quilha.llm.decontaminate import find_leaks
 from quilha.llm.jaccard_join import jaccard_links
+from quilha.llm.language import fit_language, language_of
+from quilha.llm.licenses import label_list, scan_notices
 from quilha.llm.packing import pack_documents
+from quilha.llm.page_text import extract_text
 from quilha.llm.quality import CUT, QualityModel, fit_quality, quality_score
 from quilha.llm.repeats import remove_repeats
+from quilha.llm.transcripts import chat_text, fit_roles, parse_transcripts
+from quilha.llm.vector_graph import similar_vectors
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -67,3 +72,57 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     score = quality_score(quality_model(spark, tables))
     scored = read(spark, tables, "documents").select("doc_id", held_out(5, 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
+
+
+def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of near-equal embeddings that carry the same label."""
+    return similar_vectors(read(spark, tables, "embeddings"))
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence phrases and notices of every document, as labels, counts and places."""
+    found = scan_notices(read(spark, tables, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+    found = found.withColumn("base", F.filter("notices", lambda x: x["exact"]))
+    surest = F.array_max(F.transform("notices", lambda x: 1 - x["errors"] / F.length(x["text"])))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        label_list(F.col("base")).alias("base_labels"),
+        label_list(F.col("notices")).alias("labels"),
+        F.coalesce(surest, F.lit(0.0)).alias("score"),
+    )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from the labels of those that aren't held out."""
+    documents = read(spark, tables, "documents").select("doc_id", "text", "lang")
+    model = fit_language(documents.where(~held_out(4, 2)))
+    found = documents.select("doc_id", held_out(4, 2).alias("held_out"), language_of(model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    found = extract_text(read(spark, tables, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def chat_transcripts(transcripts: DataFrame) -> DataFrame:
+    """Chats in canonical form from transcripts (``conv_id``, ``text``, ``lines``, ``states``).
+
+    Roles are learned on the labelled lines of four fifths of the transcripts;
+    the others are marked ``held_out``.  Labels are no input of the parser.
+    """
+    held = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_roles(transcripts.where(~held))
+    parsed = parse_transcripts(transcripts.select("conv_id", "text", held.alias("held_out")), model)
+    return parsed.select(
+        "conv_id",
+        "held_out",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join("turns.role", ",").alias("roles"),
+        chat_text(F.col("turns")).alias("chat"),
+    )
