@@ -20,7 +20,6 @@ def test_links_match_brute_force(spark, seed):
 
 def test_large_buckets_are_split_and_tiled(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "LEAF", 6)
-    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
     base = [f"t{i}" for i in range(80)]
     rows = [(i, " ".join([*base[: i % 70], f"new{i}", *base[i % 70 + 1 :]])) for i in range(30)]
     found = jaccard_links(spark.createDataFrame(rows, DOCUMENT)).collect()
