@@ -8,8 +8,7 @@ where ``shared`` counts customers who bought both.  ``shared`` is the
 off-diagonal of the Gram matrix ``X^T X`` of the customer-by-product matrix.
 
 The Gram matrix is accumulated the way a distributed matrix product is: each
-task takes a slice of customers (their baskets, each bounded by the catalogue
-size), adds up the co-occurrence counts of that slice in NumPy, and emits one
+task takes a slice of customers and their baskets, adds up the co-occurrence counts of that slice in NumPy, and emits one
 row per product pair seen in the slice.  Only these partial sums cross the
 shuffle, and a final aggregate adds them up.  No per-customer pair rows are
 ever materialised, and a customer who bought the whole catalogue (such as an
@@ -19,6 +18,7 @@ anonymous walk-in account) costs one basket of bounded size in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,58 +27,51 @@ from pyspark.sql import functions as F
 
 PAIR_SCHEMA = "product_a long, product_b long, shared long"
 
-# Pending pair increments kept before they are merged into the running totals.
-_FLUSH_AT = 4_000_000
+# Pairs held by a task, pending or summed, before its partial sums are passed on.
+_MOST_PAIRS = 4_000_000
 
 
-def _merge(parts_a: list, parts_b: list, parts_n: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _merge(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sum the counts of equal ``(a, b)`` pairs."""
-    a = np.concatenate(parts_a)
-    b = np.concatenate(parts_b)
-    n = np.concatenate(parts_n)
-    if len(a) == 0:
-        return a, b, n
+    a, b, n = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((b, a))
     a, b, n = a[order], b[order], n[order]
     starts = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
     return a[starts], b[starts], np.add.reduceat(n, starts)
 
 
-def _basket_pairs(baskets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All ``a < b`` pairs within each basket, vectorised per basket size."""
-    by_size: dict[int, list[np.ndarray]] = {}
+def _triangle(rows: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(rows, 1, columns)
+
+
+_small_triangle = lru_cache(maxsize=256)(_triangle)
+
+
+def _basket_pairs(baskets: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All ``a < b`` pairs of every basket, a block of first products at a time."""
     for basket in baskets:
-        if len(basket) >= 2:
-            by_size.setdefault(len(basket), []).append(basket)
-    out_a, out_b = [], []
-    for size, group in by_size.items():
-        matrix = np.sort(np.stack(group).astype(np.int64), axis=1)
-        i, j = np.triu_indices(size, 1)
-        out_a.append(matrix[:, i].ravel())
-        out_b.append(matrix[:, j].ravel())
-    if not out_a:
-        empty = np.empty(0, dtype=np.int64)
-        return empty, empty
-    return np.concatenate(out_a), np.concatenate(out_b)
+        items = np.sort(np.asarray(basket, dtype=np.int64))
+        step = max(1, _MOST_PAIRS // (4 * max(1, len(items))))
+        for start in range(0, len(items) - 1, step):
+            triangle = _small_triangle if len(items) <= 64 else _triangle
+            i, j = triangle(min(step, len(items) - start), len(items) - start)
+            yield items[start + i], items[start + j]
 
 
 def _partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    acc_a, acc_b, acc_n = [], [], []
-    pending = 0
-    for batch in batches:
-        a, b = _basket_pairs([np.asarray(x) for x in batch["items"]])
-        if len(a) == 0:
-            continue
-        acc_a.append(a)
-        acc_b.append(b)
-        acc_n.append(np.ones(len(a), dtype=np.int64))
-        pending += len(a)
-        if pending >= _FLUSH_AT:
-            a, b, n = _merge(acc_a, acc_b, acc_n)
-            acc_a, acc_b, acc_n, pending = [a], [b], [n], 0
-    if acc_a:
-        a, b, n = _merge(acc_a, acc_b, acc_n)
-        yield pd.DataFrame({"product_a": a, "product_b": b, "shared": n})
+    """Partial sums; a task never holds more than about twice ``_MOST_PAIRS`` pairs."""
+    parts, held = [], 0
+    for a, b in _basket_pairs(basket for batch in batches for basket in batch["items"]):
+        parts.append((a, b, np.ones(len(a), dtype=np.int64)))
+        held += len(a)
+        if held >= _MOST_PAIRS:
+            parts = [_merge(parts)]
+            held = len(parts[0][0])
+            if held >= _MOST_PAIRS // 2:
+                yield pd.DataFrame(dict(zip(("product_a", "product_b", "shared"), parts[0])))
+                parts, held = [], 0
+    if held:
+        yield pd.DataFrame(dict(zip(("product_a", "product_b", "shared"), _merge(parts))))
 
 
 def cooccurrence_counts(pairs: DataFrame) -> DataFrame:

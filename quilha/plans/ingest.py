@@ -11,6 +11,7 @@ column types (metadata) ever reach the driver.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -244,7 +245,8 @@ def load_bronze(spark: SparkSession, lines: DataFrame, target: str, mode: str =
     ``mode='append'`` adds the records of every file (a rerun duplicates
     them); ``mode='overwrite'`` empties each receiving table once and fills it
     with all its files.  Missing tables are created with their column types;
-    an existing table keeps its own types and incoming values are cast to them.
+    a column of an existing table whose type can't hold the new values is
+    widened first, so all values are kept.
     Returns rows per folder and table name.
     """
     records = parsed_records(spark, lines)
@@ -261,9 +263,8 @@ def write_bronze_tables(spark: SparkSession, records: DataFrame, target: str, mo
     def write(table_name: str) -> str:
         path = f"{target.rstrip('/')}/{table_name}"
         columns = types[table_name]
-        existing = _existing_types(spark, path) if mode == "append" else None
-        if existing:
-            columns = [(c, existing.get(c, t)) for c, t in columns]
+        if mode == "append":
+            columns = widen_table(spark, path, columns)
         typed_table(records, table_name, columns).write.mode(mode).parquet(path)
         return table_name
 
@@ -283,12 +284,46 @@ def parsed_records(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _existing_types(spark: SparkSession, path: str) -> dict[str, str] | None:
+def wider_type(stored: str, incoming: str) -> str:
+    """A column type that holds the values of both."""
+    if stored == incoming:
+        return stored
+    return "double" if {stored, incoming} == {"bigint", "double"} else "string"
+
+
+def widen_table(
+    spark: SparkSession, path: str, columns: list[tuple[str, str]], partition: str | None = None
+) -> list[tuple[str, str]]:
+    """Makes the table at ``path`` fit for ``columns``; returns the types to write them with.
+
+    If a stored column is too narrow, a copy of the table with wider types takes
+    its place before anything is appended.  The old files stay beside it, in a
+    folder named ``_replaced-...``, for the owner to delete.
+    """
     try:
-        schema = spark.read.parquet(path).schema
+        table = spark.read.parquet(path)
     except AnalysisException:
-        return None
-    return {f.name: f.dataType.simpleString() for f in schema.fields}
+        return columns
+    stored = dict(table.dtypes)
+    wanted = [(c, wider_type(stored.get(c, t), t)) for c, t in columns]
+    changed = {c: F.col(c).cast(t) for c, t in wanted if c in stored and stored[c] != t}
+    if changed:
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        mark = uuid.uuid4().hex
+        copy = f"{parent}/_widened-{name}-{mark}"
+        writer = table.withColumns(changed).write
+        (writer.partitionBy(partition) if partition else writer).parquet(copy)
+        _rename(spark, path, f"{parent}/_replaced-{name}-{mark}")
+        _rename(spark, copy, path)
+        spark.catalog.refreshByPath(path)
+    return wanted
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}")
 
 
 def reload_bronze_overwrite(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
@@ -448,6 +483,10 @@ FROM {view}
 """
 
 
+# Cells keep their outer spaces, and quotes inside them are doubled.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def export_orders_csv(orders: DataFrame, target: str) -> None:
     """Write orders as headed CSV: timestamps ``yyyy-MM-dd HH:mm:ss``, money with
     two decimals, nulls as empty cells, text quoted when needed.
@@ -461,7 +500,7 @@ def export_orders_csv(orders: DataFrame, target: str) -> None:
             for c, t in orders.dtypes
         ]
     )
-    formatted.write.mode("overwrite").option("header", True).csv(target)
+    formatted.write.mode("overwrite").options(header=True, **CSV_TEXT).csv(target)
 
 
 def csv_sql(spark: SparkSession, path: str, query: str, view: str = "csv_source") -> DataFrame:
@@ -472,7 +511,9 @@ def csv_sql(spark: SparkSession, path: str, query: str, view: str = "csv_source"
     """
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {view} USING csv "
-        f"OPTIONS (path '{path}', header 'true', inferSchema 'true', timestampFormat 'yyyy-MM-dd HH:mm:ss')"
+        f"OPTIONS (path '{path}', header 'true', inferSchema 'true', timestampFormat 'yyyy-MM-dd HH:mm:ss', "
+        + ", ".join(f"{k} '{v}'" for k, v in CSV_TEXT.items())
+        + ")"
     )
     return spark.sql(query.format(view=view))
 

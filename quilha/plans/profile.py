@@ -193,7 +193,7 @@ def duplicate_profile(tables: dict[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("table_name"),
                 F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                 F.coalesce("distinct_rows", F.lit(0)).cast("long").alias("distinct_rows"),
-                (F.col("rows") - F.coalesce("distinct_rows", F.lit(0))).cast("long").alias("repeated_rows"),
+                (F.coalesce("rows", F.lit(0)) - F.coalesce("distinct_rows", F.lit(0))).cast("long").alias("repeated_rows"),
                 F.col("keys").cast("long"),
                 F.col("conflicting_keys").cast("long"),
             )

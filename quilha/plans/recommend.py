@@ -23,7 +23,7 @@ from quilha.operators.similarity import (
     target_cosine,
 )
 from quilha.plans.forecast import DEFAULT_PRODUCT_NAME, first_product_named
-from quilha.session import checkpoint_dir
+from quilha.session import checkpoint_dir, stage
 from quilha.sources.tables import Tables
 
 TOP_K = 5
@@ -190,10 +190,6 @@ def run_user_item_matrix(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate neighbours from MinHash signatures -------------------------------
 
 SIGNATURE_SIZE = 128
-# Estimated neighbours per product that are scored exactly.
-CANDIDATES = 50
-# Largest signature matrix (bytes) shipped to every task; beyond it the exact job runs.
-SIGNATURE_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 
 def minhash_signatures(pairs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
@@ -207,90 +203,44 @@ def minhash_signatures(pairs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFram
     return signed.select("product_id", "buyers", F.array(*[f"h{i}" for i in range(size)]).alias("signature"))
 
 
-def _score_against(signatures, keep: int):
-    """Scores a batch of products against the broadcast signature matrix and
-    keeps each product's ``keep`` best estimates."""
-    import numpy as np
-    import pandas as pd
-
-    def score(batches):
-        ids, buyers, matrix = signatures.value
-        for batch in batches:
-            rows = np.stack(batch["signature"].to_numpy()).astype(np.int64)
-            own_buyers = batch["buyers"].to_numpy().astype(np.float64)
-            out_p, out_o, out_s = [], [], []
-            for r, pid in enumerate(batch["product_id"].to_numpy()):
-                jaccard = (matrix == rows[r]).mean(axis=1)
-                shared = jaccard * (own_buyers[r] + buyers) / (1.0 + jaccard)
-                cosine = shared / np.sqrt(own_buyers[r] * buyers)
-                cosine[ids == pid] = -1.0
-                order = np.lexsort((ids, -cosine))[:keep]
-                order = order[(ids[order] != pid) & (cosine[order] > 0)]
-                out_p.extend([pid] * len(order))
-                out_o.extend(ids[order].tolist())
-                out_s.extend(cosine[order].tolist())
-            yield pd.DataFrame({"product_id": out_p, "other_id": out_o, "estimate": out_s}).astype(
-                {"product_id": "int64", "other_id": "int64", "estimate": "float64"}
-            )
-
-    return score
-
-
-def approx_similar_products(
-    pairs: DataFrame,
-    k: int = TOP_K,
-    size: int = SIGNATURE_SIZE,
-    candidates: int = CANDIDATES,
-    broadcast_limit: int = SIGNATURE_BROADCAST_LIMIT,
-) -> DataFrame:
-    """Approximate ``k`` nearest neighbours of every purchased product.
+def nominated_pairs(signatures: DataFrame) -> DataFrame:
+    """Ordered product pairs that agree in at least one MinHash value.
 
-    MinHash signatures estimate each pair's Jaccard overlap, which with the two
-    buyer counts gives an estimated cosine.  Each product keeps its
-    ``candidates`` best estimates, and only those pairs are scored exactly:
-    the product's buyers are joined to their purchases of the candidates, so
-    the work is ``candidates`` times the purchase pairs, never the sum of
-    squared basket sizes.  Signatures come from one aggregate; every task
-    scores its share of products against the signature matrix, whose size is
-    bounded by the catalogue and checked before it is broadcast.  Catalogues
-    whose matrix exceeds ``broadcast_limit`` get the exact neighbours instead.
-    Short lists are filled with zero-score products by id, as in
-    :func:`recommend_products`.  Columns: product_id, rank, other_id, score
-    (exact cosine of the pair).
+    Two products whose buyer sets overlap by a share ``j`` agree somewhere with
+    probability ``1 - (1 - j) ** size``: 99.8 % at 5 % overlap with 128 values.
     """
-    import numpy as np
+    bands = signatures.select("product_id", F.posexplode("signature").alias("band", "value"))
+    others = bands.select(F.col("product_id").alias("other_id"), "band", "value")
+    pairs = bands.join(others, ["band", "value"]).where("product_id <> other_id")
+    return pairs.select("product_id", "other_id").distinct()
 
-    spark = pairs.sparkSession
-    checkpoint_dir(spark)
-    signatures = minhash_signatures(pairs, size).checkpoint(eager=True)
-    products = signatures.count()
-    if products * (size + 2) * 8 > broadcast_limit:
-        return exact_neighbours(pairs, k).select("product_id", "rank", "other_id", "score")
-    local = signatures.toPandas()
-    matrix = np.stack(local["signature"].to_numpy()).astype(np.int64) if products else np.zeros((0, size), np.int64)
-    shared = spark.sparkContext.broadcast(
-        (local["product_id"].to_numpy().astype(np.int64), local["buyers"].to_numpy().astype(np.float64), matrix)
-    )
-    schema = "product_id long, other_id long, estimate double"
-    nominated = signatures.repartition(spark.sparkContext.defaultParallelism).mapInPandas(
-        _score_against(shared, candidates), schema
-    )
-    # Exact shared buyers of the nominated pairs only.
-    reached = pairs.join(nominated.select("product_id", "other_id"), "product_id").select(
-        "customer_id", "product_id", "other_id"
-    )
+
+def approx_similar_products(pairs: DataFrame, k: int = TOP_K, size: int = SIGNATURE_SIZE) -> DataFrame:
+    """Approximate ``k`` nearest neighbours of every purchased product.
+
+    Products that share a MinHash value of their buyer sets are compared exactly:
+    the product's buyers are joined to their purchases of the nominated ones.
+    Pairs with hardly any common buyers are mostly never looked at, whatever the
+    size of the catalogue.  Short lists are filled with zero-score products by
+    id, as in :func:`recommend_products`.  Columns: product_id, rank, other_id,
+    score (exact cosine of the pair).
+    """
+    signatures = stage(minhash_signatures(pairs, size), "product-signatures")
+    nominated = nominated_pairs(signatures)
+    # Exact shared buyers of the nominated pairs only, each pair once.
+    reached = pairs.join(nominated.where("product_id < other_id"), "product_id")
     bought = pairs.select("customer_id", F.col("product_id").alias("other_id"))
-    shared_counts = reached.join(bought, ["customer_id", "other_id"], "left_semi").groupBy(
-        "product_id", "other_id"
-    ).agg(F.count(F.lit(1)).alias("shared"))
+    shared = reached.join(bought, ["customer_id", "other_id"], "left_semi").groupBy("product_id", "other_id").agg(
+        F.count(F.lit(1)).alias("shared")
+    )
+    both = shared.unionAll(shared.select(F.col("other_id"), F.col("product_id"), "shared"))
     counts = signatures.select("product_id", "buyers")
     scored = (
-        shared_counts.join(counts.withColumnRenamed("buyers", "_ba"), "product_id")
+        both.join(counts.withColumnRenamed("buyers", "_ba"), "product_id")
         .join(counts.select(F.col("product_id").alias("other_id"), F.col("buyers").alias("_bo")), "other_id")
         .select("product_id", "other_id", cosine_score("shared", "_ba", "_bo").alias("score"))
     )
-    targets = counts.select("product_id")
-    ranked = rank_neighbours(scored, targets, lowest_product_ids(pairs, k + 1), k)
+    ranked = rank_neighbours(scored, counts.select("product_id"), lowest_product_ids(pairs, k + 1), k)
     return ranked.select("product_id", "rank", "other_id", "score")
 
 

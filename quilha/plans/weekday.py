@@ -125,7 +125,7 @@ def clean_weekday_sales(
     Repeats and superseded versions are removed first, the channel spelling is
     standardised, and orders whose status is cancelled or refunded are dropped.
     """
-    current = current_orders(orders)
+    current = current_orders(orders.select("id", "updated_at", "channel", "status", "created_at", "total"))
     voided = F.coalesce(standard_status("status").isin(*void_statuses), F.lit(False))
     return weekday_sales(current.where(~voided), channel)
 

@@ -44,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         folder = configured.rstrip("/")
     else:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         if context.applicationId not in _LOCAL_FOLDERS:
             _LOCAL_FOLDERS[context.applicationId] = tempfile.mkdtemp(prefix="quilha-checkpoints-")
         folder = _LOCAL_FOLDERS[context.applicationId]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from quilha.plans.ingest import bronze_types, csv_scan, typed_table
+from quilha.plans.ingest import bronze_types, csv_scan, typed_table, widen_table
 from quilha.session import checkpoint_dir
 from quilha.sources.landing import csv_records
 from quilha.streaming.orders import run_available
@@ -120,7 +120,7 @@ def stock_on_hand_stream(
 
 def read_stock_on_hand(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/on_hand").select(
-        "product_variant_id", "location_id", "on_hand", "movements", "last_occurred_at"
+        "product_variant_id", F.col("location_id").cast("long").alias("location_id"), "on_hand", "movements", "last_occurred_at"
     )
 
 
@@ -131,7 +131,7 @@ def bronze_ingest_stream(
 
     Each micro-batch writes its records into a ``_batch`` partition of every
     table it feeds, replacing that partition if the batch is re-run, and logs
-    the files it loaded.  Existing tables keep their column types.
+    the files it loaded.  Columns too narrow for new values are widened first.
     """
     spark = files.sparkSession
     log_table = f"{target}/_loaded_files"
@@ -141,9 +141,7 @@ def bronze_ingest_stream(
         records = csv_records(file_lines(batch)).checkpoint(eager=True)
         for table_name, columns in bronze_types(records).items():
             path = f"{target}/{table_name}"
-            if table_exists(spark, path):
-                existing = dict(spark.read.parquet(path).drop("_batch").dtypes)
-                columns = [(c, existing.get(c, t)) for c, t in columns]
+            columns = widen_table(spark, path, columns, "_batch")
             typed_table(records, table_name, columns).withColumn(
                 "_batch", F.lit(batch_id).cast("long")
             ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -274,3 +274,28 @@ def test_cli_streams_landed_files_once(spark, landing, workdir):
     }
     assert {t: rows for t, (rows, _) in got.items()} == want_rows
     assert all(n == 1 for _, n in got.values())
+
+
+def _lines(spark, folder, rows):
+    # Made-up file contents.
+    lines = [(f"bronze/{folder}/notes.csv", i + 1, x) for i, x in enumerate(["id,code,price", *rows])]
+    return spark.createDataFrame(lines, "path string, line_number long, line string")
+
+
+def test_later_appends_lose_no_value(spark, workdir):
+    I.load_bronze(spark, _lines(spark, "b1", ["1,10,2", "2,,3"]), workdir)
+    I.load_bronze(spark, _lines(spark, "b2", ["3,NF-77,2.5", "4,0044,1"]), workdir)
+    I.load_bronze(spark, _lines(spark, "b3", ["5,12,7"]), workdir)
+    table = spark.read.parquet(f"{workdir}/notes")
+    assert dict(table.dtypes) == {"id": "bigint", "code": "string", "price": "double"}
+    assert sorted((r.id, r.code, r.price) for r in table.collect()) == [
+        (1, "10", 2.0), (2, None, 3.0), (3, "NF-77", 2.5), (4, "0044", 1.0), (5, "12", 7.0),
+    ]
+
+
+def test_exported_csv_keeps_spaces_and_quotes(spark, workdir):
+    rows = [(1, " pos"), (2, "ecommerce "), (3, 'say "hi", twice'), (4, None)]
+    target = f"{workdir}/orders_csv"
+    I.export_orders_csv(spark.createDataFrame(rows, "id int, channel string"), target)
+    found = I.csv_sql(spark, target, "SELECT id, channel FROM {view}", view="exported")
+    assert sorted(tuple(r) for r in found.collect()) == rows

@@ -94,9 +94,12 @@ def test_approx_neighbours_close_to_exact(spark, sf001):
     assert (both["score_a"] - both["score_e"]).abs().max() < 1e-12
 
 
-def test_approx_falls_back_to_exact_beyond_broadcast_limit(spark, pairs):
-    approx = R.approx_similar_products(pairs, broadcast_limit=1).where("product_id = 1").orderBy("rank")
-    assert [(r.rank, r.other_id) for r in approx.collect()] == [(1, 2), (2, 3), (3, 5), (4, 4)]
+def test_one_customer_with_thousands_of_products(spark, monkeypatch):
+    monkeypatch.setattr("quilha.operators.similarity._MOST_PAIRS", 50_000)
+    rows = [(1, p) for p in range(1200)] + [(2, 5), (2, 9)]
+    counts = cooccurrence_counts(spark.createDataFrame(rows, "customer_id long, product_id long"))
+    assert counts.count() == 1200 * 1199 // 2
+    assert [tuple(r) for r in counts.where("shared > 1").collect()] == [(5, 9, 2)]
 
 
 def test_approx_small_catalogue_is_exact(spark, pairs):

@@ -47,3 +47,13 @@ def test_stock_on_hand_counts_first_occurrences_across_a_restart(spark, workdir)
     assert got[(10, 1)].on_hand == Decimal("4.0000") and got[(10, 1)].movements == 3
     assert got[(11, 2)].on_hand == Decimal("7.0000") and got[(11, 2)].movements == 1
     assert str(got[(10, 1)].last_occurred_at) == "2026-01-06 10:00:00"
+
+
+def test_bronze_stream_keeps_values_that_need_wider_columns(spark, workdir):
+    feed, out, ckpt = f"{workdir}/feed", f"{workdir}/bronze", f"{workdir}/ckpt"
+    for folder, text in (("b1", "id,code\n1,10"), ("b2", "id,code\n2,NF-77\n3,0044")):  # made-up files
+        spark.createDataFrame([(f"landing/{folder}/notes.csv", text)], L.FILE_SCHEMA).write.mode("append").parquet(feed)
+        L.bronze_ingest_stream(spark.readStream.schema(L.FILE_SCHEMA).parquet(feed), out, ckpt)
+    rows = spark.read.parquet(f"{out}/notes").select("id", "code").collect()
+    assert sorted(map(tuple, rows)) == [(1, "10"), (2, "NF-77"), (3, "0044")]
+    assert [tuple(r) for r in L.bronze_ingest_summary(spark, out).collect()] == [("notes", 3, 2)]
