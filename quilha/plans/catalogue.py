@@ -5,14 +5,12 @@ The hierarchy is resolved by pointer doubling: every category keeps a jump to
 an ancestor and the chain of categories up to it, and each round replaces the
 jump by the jump of that ancestor, doubling the distance covered.  A hierarchy
 of height ``h`` resolves in about ``log2(h)`` rounds of one join each, however
-many categories there are.  Categories whose chain never reaches a root (a
-parent cycle) are reported with null root, depth and path.
+many categories there are.  A chain that meets a category it already holds is on
+a parent cycle and stops there; such categories have null root, depth and path.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,27 +39,31 @@ def category_tree(categories: DataFrame) -> DataFrame:
             F.array(F.struct(F.col("id").alias("cid"), F.col("name").alias("cname"))).alias("chain"),
         )
     )
-    total = nodes.count()
-    rounds = max(1, math.ceil(math.log2(total + 1)) + 1)
+    state = state.withColumn("cyclic", F.lit(False))
     checkpoint_dir(spark)
-    for _ in range(rounds):
+    while not state.where(F.col("jump").isNotNull()).isEmpty():
         hop = state.select(
-            F.col("id").alias("_hid"), F.col("jump").alias("_hjump"), F.col("chain").alias("_hchain")
+            F.col("id").alias("_hid"),
+            F.col("jump").alias("_hjump"),
+            F.col("chain").alias("_hchain"),
+            F.col("cyclic").alias("_hcyclic"),
         )
+        meets = F.arrays_overlap(F.col("chain")["cid"], F.col("_hchain")["cid"])
+        cyclic = F.col("cyclic") | F.coalesce(F.col("_hcyclic") | meets, F.lit(False))
         state = (
             state.join(hop, state["jump"] == hop["_hid"], "left")
+            .withColumn("cyclic", cyclic)
             .select(
                 "id",
-                F.when(F.col("jump").isNull(), F.lit(None)).otherwise(F.col("_hjump")).alias("jump"),
-                F.when(F.col("jump").isNull(), F.col("chain"))
+                F.when(~F.col("cyclic"), F.col("_hjump")).alias("jump"),
+                F.when(F.col("cyclic") | F.col("jump").isNull(), F.col("chain"))
                 .otherwise(F.concat("chain", "_hchain"))
                 .alias("chain"),
+                "cyclic",
             )
             .checkpoint(eager=True)
         )
-        if state.where(F.col("jump").isNotNull()).isEmpty():
-            break
-    resolved = F.col("jump").isNull()
+    resolved = ~F.col("cyclic")
     names = F.transform(F.reverse("chain"), lambda c: c["cname"])
     return state.select(
         F.col("id").alias("category_id"),

@@ -1,50 +1,40 @@
 """Streaming loads of landed CSV files.
 
-Landed files arrive folder by folder.  A file stream delivers them as rows
-``(path, text)``; each micro-batch is parsed with the same Spark jobs as the
-batch loaders (:mod:`quilha.sources.landing`), so quoting, blank lines and
-typing behave identically.  Writes are tagged with the micro-batch id and
+Landed files arrive folder by folder.  A file stream delivers their lines, all
+lines of a file in one micro-batch; each micro-batch is parsed with the same
+Spark jobs as the batch loaders (:mod:`quilha.sources.landing`), so quoting,
+blank lines and typing behave identically.  Writes are tagged with the micro-batch id and
 replace their own partition, so a batch re-run after a failure never loads a
 file twice, and the file source's checkpoint makes sure no file is skipped.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from quilha.plans.ingest import bronze_types, csv_scan, typed_table, widen_table
 from quilha.session import checkpoint_dir
-from quilha.sources.landing import csv_records
+from quilha.sources.landing import csv_records, number_lines, text_lines
 from quilha.streaming.orders import run_available
 from quilha.streaming.tables import replace_rows, table_exists
 
 ID_BLOCK = 100_000
-FILE_SCHEMA = "path string, text string"
+LINE_SCHEMA = "path string, line_number bigint, line string"
 
 
 def read_landed_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Files landing under ``folder`` (``<folder>/<batch>/<file>``) as a stream of
-    ``(path, text)`` rows, ``path`` relative to ``folder``."""
-    root = folder.rstrip("/")
-    reader = spark.readStream.format("text").option("wholetext", True)
+    """Lines of the files landing under ``folder`` (``<folder>/<batch>/<file>``) as a stream."""
+    reader = spark.readStream.format("text")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(f"{root}/*/*")
-    relative = F.regexp_replace(
-        F.col("_metadata.file_path"), r"^.*?" + re.escape(root.split("://")[-1]) + "/", ""
-    )
-    return files.select(relative.alias("path"), F.col("value").alias("text"))
+    return text_lines(reader.load(f"{folder.rstrip('/')}/*/*"), folder)
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``(path, line_number, line)`` of file rows ``(path, text)``."""
-    body = F.regexp_replace("text", r"\n\z", "")
-    exploded = files.select("path", F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"))
-    return exploded.select("path", (F.col("_i") + 1).cast("long").alias("line_number"), "line")
+def batch_lines(batch: DataFrame) -> DataFrame:
+    """``(path, line_number, line)`` of a micro-batch, numbered here if its lines are not."""
+    return batch if "line_number" in batch.columns else number_lines(batch)
 
 
 def stock_on_hand_stream(
@@ -64,7 +54,7 @@ def stock_on_hand_stream(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         checkpoint_dir(spark)
-        scanned = csv_scan(file_lines(batch.where(F.col("path").endswith("/stock_movements.csv"))), keep_line=True)
+        scanned = csv_scan(batch_lines(batch), keep_line=True)
         order = F.struct("folder", "_line")
         firsts = (
             scanned.where(F.col("id").isNotNull())
@@ -77,7 +67,7 @@ def stock_on_hand_stream(
             # Only the id blocks this batch touches are read.
             earlier = (
                 spark.read.parquet(movements_table)
-                .join(firsts.select("id_block").distinct(), "id_block", "left_semi")
+                .join(F.broadcast(firsts.select("id_block").distinct()), "id_block", "left_semi")
                 .where(F.col("batch_id") < batch_id)
                 .select("id")
             )
@@ -138,7 +128,7 @@ def bronze_ingest_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         checkpoint_dir(spark)
-        records = csv_records(file_lines(batch)).checkpoint(eager=True)
+        records = csv_records(batch_lines(batch)).checkpoint(eager=True)
         for table_name, columns in bronze_types(records).items():
             path = f"{target}/{table_name}"
             columns = widen_table(spark, path, columns, "_batch")
@@ -162,5 +152,3 @@ def bronze_ingest_summary(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/_loaded_files").groupBy("table_name").agg(
         F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("files")
     )
-
-

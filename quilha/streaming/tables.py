@@ -36,14 +36,15 @@ def replace_rows(
     the partitions present in ``rows`` are rewritten.
     """
     if not table_exists(spark, target):
-        rows.write.mode("overwrite").partitionBy(partition).parquet(target)
+        rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(target)
         return
-    touched = rows.select(partition).distinct()
+    # One short row per partition folder: broadcast, so the scan skips all other folders.
+    touched = F.broadcast(rows.select(partition).distinct())
     stored = spark.read.parquet(target).join(touched, partition, "left_semi")
     kept = stored.join(rows.select(*keys), keys, "left_anti")
     merged = kept.unionByName(rows.select(*stored.columns))
     checkpoint_dir(spark)
-    merged.checkpoint(eager=True).write.mode("overwrite").option(
+    merged.checkpoint(eager=True).hint("rebalance", partition).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(partition).parquet(target)
 

@@ -21,7 +21,8 @@ def _random_cell(rng: random.Random) -> str:
     return "".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 8)))
 
 
-def _random_file(rng: random.Random) -> str:
+def _random_file(rng: random.Random, stray: float = 0.0) -> str:
+    """A made-up CSV file; with ``stray``, some lines hold misplaced and unclosed quotes."""
     width = rng.randint(1, 5)
     buffer = io.StringIO()
     writer = csv.writer(buffer, lineterminator="\n")
@@ -32,13 +33,15 @@ def _random_file(rng: random.Random) -> str:
             writer.writerow(row)
         if rng.random() < 0.1:
             buffer.write("\n")
+        if rng.random() < stray:
+            buffer.write(_random_cell(rng) + "\n")
     return buffer.getvalue().rstrip("\n")
 
 
 def test_parser_matches_python_csv_on_random_files(spark):
     # Made-up files: random cells with quotes, commas and line breaks.
     rng = random.Random(20270109)
-    files = {f"landing/b{i % 3}/t{i}.csv": _random_file(rng) for i in range(120)}
+    files = {f"landing/b{i % 3}/t{i}.csv": _random_file(rng, (i % 2) * 0.4) for i in range(240)}
     rows = [
         (path, n + 1, line) for path, text in files.items() for n, line in enumerate(text.split("\n"))
     ]

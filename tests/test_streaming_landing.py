@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
+from quilha.sources.landing import read_landing_folder
 from quilha.streaming import landing as L
 
 HEADER = "id,product_variant_id,location_id,movement_type,quantity,reference_table,reference_id,employee_id,notes,occurred_at,created_at"
@@ -26,16 +28,18 @@ FOLDERS = {
 }
 
 
+def _append_file(spark, feed, path, lines):
+    rows = [(path, number, line) for number, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, L.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+
+
 def _append_folder(spark, feed, folder):
-    text = "\n".join([HEADER, *FOLDERS[folder]])
-    spark.createDataFrame([(f"landing/{folder}/stock_movements.csv", text)], L.FILE_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(feed)
+    _append_file(spark, feed, f"landing/{folder}/stock_movements.csv", [HEADER, *FOLDERS[folder]])
 
 
 def test_stock_on_hand_counts_first_occurrences_across_a_restart(spark, workdir):
     feed, out, ckpt = f"{workdir}/feed", f"{workdir}/stock", f"{workdir}/ckpt"
-    stream = lambda: spark.readStream.schema(L.FILE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed)
+    stream = lambda: spark.readStream.schema(L.LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed)
     _append_folder(spark, feed, "batch_001")
     _append_folder(spark, feed, "batch_002")
     L.stock_on_hand_stream(stream(), out, ckpt)
@@ -52,8 +56,24 @@ def test_stock_on_hand_counts_first_occurrences_across_a_restart(spark, workdir)
 def test_bronze_stream_keeps_values_that_need_wider_columns(spark, workdir):
     feed, out, ckpt = f"{workdir}/feed", f"{workdir}/bronze", f"{workdir}/ckpt"
     for folder, text in (("b1", "id,code\n1,10"), ("b2", "id,code\n2,NF-77\n3,0044")):  # made-up files
-        spark.createDataFrame([(f"landing/{folder}/notes.csv", text)], L.FILE_SCHEMA).write.mode("append").parquet(feed)
-        L.bronze_ingest_stream(spark.readStream.schema(L.FILE_SCHEMA).parquet(feed), out, ckpt)
+        _append_file(spark, feed, f"landing/{folder}/notes.csv", text.split("\n"))
+        L.bronze_ingest_stream(spark.readStream.schema(L.LINE_SCHEMA).parquet(feed), out, ckpt)
     rows = spark.read.parquet(f"{out}/notes").select("id", "code").collect()
     assert sorted(map(tuple, rows)) == [(1, "10"), (2, "NF-77"), (3, "0044")]
     assert [tuple(r) for r in L.bronze_ingest_summary(spark, out).collect()] == [("notes", 3, 2)]
+
+
+def test_bronze_stream_reads_landed_files_in_splits(spark, workdir):
+    folder, out, ckpt = f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt"
+    os.makedirs(f"{folder}/b1")
+    with open(f"{folder}/b1/pipes.csv", "w", encoding="utf-8") as handle:  # made-up file with a stray quote
+        handle.write("id,name\n" + "".join(f'{n},Tubo 3" PVC {n}\n' for n in range(2000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        L.bronze_ingest_stream(L.read_landed_files(spark, folder), out, ckpt)
+        numbered = read_landing_folder(spark, folder).orderBy("line_number").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r.line_number, r.line.split(",")[0]) for r in numbered[1:]] == [(n + 2, str(n)) for n in range(2000)]
+    rows = spark.read.parquet(f"{out}/pipes").select("id", "name").collect()
+    assert sorted(map(tuple, rows)) == [(n, f'Tubo 3" PVC {n}') for n in range(2000)]
