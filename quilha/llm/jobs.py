@@ -13,7 +13,7 @@ from quilha.llm.language import fit_language, language_of
 from quilha.llm.licenses import label_list, scan_notices
 from quilha.llm.packing import pack_documents
 from quilha.llm.page_text import extract_text
-from quilha.llm.quality import CUT, QualityModel, fit_quality, quality_score
+from quilha.llm.quality import CUT, TRAINING_ROWS, QualityModel, fit_quality, quality_score
 from quilha.llm.repeats import remove_repeats
 from quilha.llm.transcripts import chat_text, fit_roles, parse_transcripts
 from quilha.llm.vector_graph import similar_vectors
@@ -61,10 +61,15 @@ def unrepeated_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, tables: str) -> QualityModel:
-    """Learns quality from the labelled documents that aren't held out."""
+    """Learns quality from labelled documents that aren't held out.
+
+    At most ``TRAINING_ROWS`` labels are drawn, by a hash of their id, before any
+    text is read, so the texts of the corpus are never shuffled to find them.
+    """
     documents, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
-    labels = labels.where(~held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
-    return fit_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
+    labels = labels.where(~held_out(5, 0)).select("doc_id", F.col("quality").alias("label")).where("label is not null")
+    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TRAINING_ROWS)
+    return fit_quality(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
