@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quilha.llm.words import slices
@@ -161,15 +161,18 @@ def fit_language(examples: DataFrame, texts: int = TRAINING_TEXTS, seed: int = 1
 
     usable = examples.where("text is not null and lang is not null").select("text", "lang")
     languages = [r.lang for r in usable.select("lang").distinct().orderBy("lang").collect()]
-    order = F.xxhash64("text", F.lit(seed))
     share = max(1, texts // max(1, len(languages)))
+    # The smallest hashes of each language are found first; only their texts are then sorted.
+    hashed = usable.withColumn("hash", F.xxhash64("text", F.lit(seed)))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    lowest = hashed.select("lang", "hash").withColumn("place", place).where(F.col("place") <= share)
+    ends = lowest.groupBy("lang").agg(F.max("hash").alias("end"))
+    sample = hashed.join(F.broadcast(ends), "lang").where("hash <= end").orderBy("hash", "text").limit(share * len(languages))
     data, labels = [np.zeros((0, STRETCH), np.uint8)], [np.zeros(0, np.int64)]
-    for number, lang in enumerate(languages):
-        sample = usable.where(F.col("lang") == lang).orderBy(order, "text").limit(share)
-        for row in sample.mapInArrow(drawn, "lang string, data binary").toArrow().column("data").to_pylist():
-            own = np.frombuffer(row, dtype=np.uint8).reshape(-1, STRETCH)
-            data.append(own)
-            labels.append(np.full(len(own), number))
+    for row in sample.select("text", "lang").mapInArrow(drawn, "lang string, data binary").toArrow().to_pylist():
+        own = np.frombuffer(row["data"], dtype=np.uint8).reshape(-1, STRETCH)
+        data.append(own)
+        labels.append(np.full(len(own), languages.index(row["lang"])))
     return _train(languages, np.concatenate(data), np.concatenate(labels), seed)
 
 
