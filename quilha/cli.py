@@ -6,6 +6,10 @@ Examples::
     python -m quilha forecast --tables /data/tables --test-months 2026-01 2026-02 2026-03 --end 2026-03 --out /gold/forecast
     python -m quilha recommend --tables /data/tables --k 5 --out /gold/neighbours
     python -m quilha product-forecast --tables /data/tables --name "Fita de Vedação Marítima 19mm"
+    python -m quilha neighbours --tables /data/tables --name "Fita de Vedação Marítima 19mm"
+    python -m quilha elite --tables /data/tables --by categories
+    python -m quilha dashboard --tables /data/tables --target /gold/dashboard
+    python -m quilha csv-sql --csv /exports/orders.csv --query "SELECT count(*) FROM {view}"
     python -m quilha infer-ddl --landing /landing/bronze --out /ddl
     python -m quilha load-bronze --landing /landing/bronze --target /lake/bronze
     python -m quilha stream-bronze --landing /landing/bronze --target /lake/bronze --checkpoint /ckpt/bronze --every "5 minutes"
@@ -57,6 +61,25 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--k", type=int, default=5)
     p.add_argument("--out")
 
+    p = sub.add_parser("neighbours", help="products most bought together with one product chosen by name")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--name", default="Fita de Vedação Marítima 19mm")
+    p.add_argument("--out")
+
+    p = sub.add_parser("elite", help="best customers by average ticket, or the categories they buy")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--by", choices=("customers", "categories"), default="customers")
+    p.add_argument("--out")
+
+    p = sub.add_parser("dashboard", help="rebuild the tables that the sales dashboard reads")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--target", required=True)
+
+    p = sub.add_parser("csv-sql", help="run SQL on a headed CSV file without loading it")
+    p.add_argument("--csv", required=True)
+    p.add_argument("--query", required=True, help="SQL with {view} in place of the table name")
+    p.add_argument("--out")
+
     p = sub.add_parser("infer-ddl", help="CREATE TABLE statements for a landing folder")
     p.add_argument("--landing", required=True)
     p.add_argument("--out", required=True, help="folder for one DDL script per batch folder")
@@ -104,6 +127,26 @@ def main(argv: list[str] | None = None) -> int:
         t = Tables(spark, args.tables)
         pairs = buyer_pairs(sales_lines(t.store_orders, t.order_items, t.product_variants, t.products))
         _emit(recommend_products(pairs, t.products, args.k), args.out, args.replace)
+    elif args.command == "neighbours":
+        from quilha.operators.sales import buyer_pairs, sales_lines
+        from quilha.plans.recommend import similar_to_named_product
+
+        t = Tables(spark, args.tables)
+        pairs = buyer_pairs(sales_lines(t.store_orders, t.order_items, t.product_variants, t.products))
+        _emit(similar_to_named_product(pairs, t.products, args.name), args.out, args.replace)
+    elif args.command == "elite":
+        from quilha.plans.customers import run_elite_categories, run_elite_customers
+
+        job = run_elite_customers if args.by == "customers" else run_elite_categories
+        _emit(job(spark, args.tables), args.out, args.replace)
+    elif args.command == "dashboard":
+        from quilha.plans.marts import refresh_dashboard
+
+        refresh_dashboard(spark, args.tables, args.target).show()
+    elif args.command == "csv-sql":
+        from quilha.plans.ingest import csv_sql
+
+        _emit(csv_sql(spark, args.csv, args.query), args.out, args.replace)
     elif args.command == "infer-ddl":
         from quilha.plans.ingest import infer_folder_ddl, write_ddl_scripts
 
