@@ -138,9 +138,9 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit_language(examples: DataFrame, texts: int = TRAINING_TEXTS, seed: int = 11) -> LanguageModel:
-    """Learns from ``examples`` (``text``, ``lang``) on at most ``texts`` of them per language.
+    """Learns from ``examples`` (``text``, ``lang``) on at most ``texts`` different texts.
 
-    Each gives up to ``STRETCHES_PER_TEXT`` stretches, spread over the whole
+    Every language has an equal share of them.  Each gives up to ``STRETCHES_PER_TEXT`` stretches, spread over the whole
     text.  Rows without text or language are left out.
     """
 
@@ -162,12 +162,12 @@ def fit_language(examples: DataFrame, texts: int = TRAINING_TEXTS, seed: int = 1
     usable = examples.where("text is not null and lang is not null").select("text", "lang")
     languages = [r.lang for r in usable.select("lang").distinct().orderBy("lang").collect()]
     share = max(1, texts // max(1, len(languages)))
-    # The smallest hashes of each language are found first; only their texts are then sorted.
+    # The smallest hashes of each language are found first; only their texts move, one for all its copies.
     hashed = usable.withColumn("hash", F.xxhash64("text", F.lit(seed)))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    lowest = hashed.select("lang", "hash").withColumn("place", place).where(F.col("place") <= share)
-    ends = lowest.groupBy("lang").agg(F.max("hash").alias("end"))
-    sample = hashed.join(F.broadcast(ends), "lang").where("hash <= end").orderBy("hash", "text").limit(share * len(languages))
+    ranked = hashed.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= share)
+    drawn_texts = hashed.join(F.broadcast(ranked.select("lang", "hash")), ["lang", "hash"])
+    sample = drawn_texts.groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("hash", "lang")
     data, labels = [np.zeros((0, STRETCH), np.uint8)], [np.zeros(0, np.int64)]
     for row in sample.select("text", "lang").mapInArrow(drawn, "lang string, data binary").toArrow().to_pylist():
         own = np.frombuffer(row["data"], dtype=np.uint8).reshape(-1, STRETCH)
