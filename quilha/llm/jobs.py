@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilha.llm.decontaminate import find_leaks
+from quilha.llm.divergence import source_divergence
 from quilha.llm.jaccard_join import jaccard_links
 from quilha.llm.language import fit_language, language_of
 from quilha.llm.licenses import label_list, scan_notices
@@ -17,6 +18,9 @@ from quilha.llm.quality import CUT, TRAINING_ROWS, QualityModel, fit_quality, qu
 from quilha.llm.repeats import remove_repeats
 from quilha.llm.transcripts import chat_text, fit_roles, parse_transcripts
 from quilha.llm.vector_graph import similar_vectors
+from quilha.llm.warc import read_archives, write_archives
+from quilha.llm.whitening import whiten
+from quilha.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -115,6 +119,49 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def diverging_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence(read(spark, tables, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every web page as its record reads back from the archives that all pages are written to."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read(spark, tables, "pages"), folder)
+    records = read_archives(spark, folder).where("headers is not null")
+
+    def page(header: str):
+        return F.regexp_extract(F.col("headers")[header], "([0-9-]+)>$", 1).try_cast("long")
+
+    return records.select(
+        page("warc-record-id").alias("page_id"),
+        "payload_bytes",
+        F.split_part(F.col("headers")["warc-payload-digest"], F.lit(":"), F.lit(2)).alias("payload_digest"),
+        F.col("headers")["warc-type"].alias("record_type"),
+        page("warc-refers-to").alias("refers_to"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Whitened embeddings, one row per vector and component, with the fit's figures.
+
+    ``deviation`` is null where it no longer fits a long, which takes about a
+    hundred million vectors.
+    """
+    rows, model = whiten(read(spark, tables, "embeddings"))
+    share = model.eigenvalues / model.total if model else []
+    parts = rows.select("vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.array(*map(F.lit, map(float, share))).cast("array<double>"), F.col("pos")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
 def chat_transcripts(transcripts: DataFrame) -> DataFrame:
     """Chats in canonical form from transcripts (``conv_id``, ``text``, ``lines``, ``states``).
 
