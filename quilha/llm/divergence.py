@@ -8,6 +8,8 @@ arithmetic, so that results don't depend on the order of sums.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,15 +17,18 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quilha.llm.words import slices as slices_of
+from quilha.llm.words import split_words, word_rule
 from quilha.session import scratch_path, stage
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 MOST_TERMS = 2**31 - 1
-SLICE_TERMS = 2_000_000  # distinct terms that one vocabulary may draw from
+SLICE_TERMS = 1_000_000  # about the size of one vocabulary
+SAMPLED = 64  # one term in so many is counted beforehand, to choose the number of vocabularies
 BLOCK_TERMS = 4096
-LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TERMS = word_rule(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), ignore_case=True)
+LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 UNIT = 1_000_000_000
 
 
@@ -49,19 +54,14 @@ def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     Every source also has a row with a null term and the count 0.
     """
     names = [F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")]
-    text = F.translate(F.coalesce("text", F.lit("")), LETTERS, LETTERS.lower())
-    words = F.filter(F.split("text", BETWEEN), lambda w: w != "")
-    # A term carries its language, so one vocabulary holds those of all languages side by side.
-    terms = F.transform(words, lambda w: F.concat("lang", F.lit(" "), w))
-    tagged = documents.select(*names, text.alias("text")).select("lang", "source", terms.alias("terms"))
-    kinds = tagged.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    texts = documents.select(*names, "text")
     # A vocabulary passes through the driver, so terms are dealt to as many as keep each one small.
-    slices = kinds // SLICE_TERMS + 1
-    dealt = tagged.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    own = F.filter("terms", lambda w: F.pmod(F.hash(w), F.lit(slices)) == F.col("slice"))
+    sampled = texts.mapInArrow(_sampled_terms, "lang string, hash long").groupBy("lang", "hash").count()
+    slices = sampled.where(F.col("count") >= min_documents).count() * SAMPLED // SLICE_TERMS + 1
     folder = scratch_path(documents.sparkSession, "terms")
-    dealt.withColumn("terms", own).write.partitionBy("slice").parquet(folder)
-    stored = documents.sparkSession.read.schema("lang string, source string, terms array<string>, slice int").parquet(folder)
+    schema = "lang string, source string, slice int, terms array<string>"
+    texts.mapInArrow(_split_into(slices), schema).write.partitionBy("slice").parquet(folder)
+    stored = documents.sparkSession.read.schema(schema).parquet(folder)
     counts = stored.where("slice = 0").select("lang", "source").distinct().select(
         "lang", "source", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("count")
     )
@@ -70,6 +70,50 @@ def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     return counts
 
 
+def _sampled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash sample of all terms, once for each document that has them."""
+    for batch in batches:
+        for part in slices_of(batch, "text"):
+            words = split_words(part.column("text"), TERMS)
+            own = np.flatnonzero(words.hashes % np.uint64(SAMPLED) == 0)
+            found = np.stack([np.searchsorted(words.bounds, own, side="right") - 1, words.hashes[own].view(np.int64)])
+            document, hashes = np.unique(found, axis=1)
+            yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(document)), pa.array(hashes)], ["lang", "hash"])
+    pa.default_memory_pool().release_unused()
+
+
+def _split_into(count: int):
+    """Splits texts into terms, with a row per document and slice of the terms."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_of(batch, "text"):
+                words = split_words(part.column("text"), TERMS)
+                ends = np.concatenate(([0], np.cumsum(words.ends - words.starts))).astype(np.int32)
+                letters = LOWER[words.data[TERMS.inside[words.data]]]
+                terms = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(letters))
+                document = np.repeat(np.arange(part.num_rows), np.diff(words.bounds))
+                # A term carries its language, so one vocabulary holds those of all languages side by side.
+                terms = pc.binary_join_element_wise(part.column("lang").take(pa.array(document)), terms, " ")
+                place = document * count + (words.hashes % np.uint64(count)).astype(np.int64)
+                lengths = np.bincount(place, minlength=part.num_rows * count)
+                bounds = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+                rows = np.arange(part.num_rows * count)
+                origin = pa.array(rows // count)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("lang").take(origin),
+                        part.column("source").take(origin),
+                        pa.array((rows % count).astype(np.int32)),
+                        pa.ListArray.from_arrays(bounds, terms.take(pa.array(np.argsort(place, kind="stable")))),
+                    ],
+                    ["lang", "source", "slice", "terms"],
+                )
+        pa.default_memory_pool().release_unused()  # the later stages need the room in the same executor
+
+    return split
+
+
 def _slice_counts(terms: DataFrame, min_documents: int) -> DataFrame:
     """Count vectors of all documents over one slice of the terms, summed by language and source."""
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=MOST_TERMS)
