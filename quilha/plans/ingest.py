@@ -66,15 +66,15 @@ def classify_values(lines: DataFrame, sample: int = SAMPLE_RECORDS) -> DataFrame
     return distinct.withColumn("kind", cell_kind(F.col("value")))
 
 
-def _column_stats(cells: DataFrame, keys: list[str], tokens: tuple[str, ...] | None) -> DataFrame:
-    """Per column: the resolved type and the safe Spark type of its cells."""
+def _column_counts(cells: DataFrame, keys: list[str], tokens: tuple[str, ...] | None) -> DataFrame:
+    """Per column: the highest kind of its cells and how many fit each type."""
     value = F.col("value")
     if tokens is not None:
         value = F.when(null_token(value, tokens), F.lit(None).cast("string")).otherwise(value)
     kinded = cells.select(*keys, value.alias("value")).withColumn("kind", cell_kind(F.col("value")))
     k = F.col("kind")
     v = F.col("value")
-    stats = kinded.groupBy(*keys).agg(
+    return kinded.groupBy(*keys).agg(
         F.max(kind_rank(k)).alias("_rank"),
         F.count(k).alias("_n"),
         F.count_if((k == "INTEGER") & is_clean_bigint(v)).alias("_bigint"),
@@ -82,8 +82,12 @@ def _column_stats(cells: DataFrame, keys: list[str], tokens: tuple[str, ...] | N
         F.count_if(k == "DATE").alias("_date"),
         F.count_if(k == "TIMESTAMP").alias("_ts"),
     )
-    n = F.col("_n")
-    safe = (
+
+
+def _safe_type() -> Column:
+    """The Spark type that holds every value, from the counts of :func:`_column_counts`."""
+    n = F.coalesce("_n", F.lit(0))
+    return (
         F.when(n == 0, "string")
         .when(F.col("_bigint") == n, "bigint")
         .when(F.col("_double") == n, "double")
@@ -91,7 +95,12 @@ def _column_stats(cells: DataFrame, keys: list[str], tokens: tuple[str, ...] | N
         .when(F.col("_ts") == n, "timestamp_ntz")
         .otherwise("string")
     )
-    return stats.select(*keys, rank_to_type(F.col("_rank")).alias("type"), safe.alias("safe_type"))
+
+
+def _column_stats(cells: DataFrame, keys: list[str], tokens: tuple[str, ...] | None) -> DataFrame:
+    """Per column: the resolved type and the safe Spark type of its cells."""
+    counts = _column_counts(cells, keys, tokens)
+    return counts.select(*keys, rank_to_type(F.col("_rank")).alias("type"), _safe_type().alias("safe_type"))
 
 
 def _file_schema(records: DataFrame, sample: int | None, tokens=None) -> DataFrame:
@@ -184,27 +193,32 @@ def typed_value(value: Column, spark_type: str) -> Column:
     return value
 
 
-def bronze_types(records: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> dict[str, list[tuple[str, str]]]:
-    """Column names and safe types per table name, judged after null tokens are removed.
+def bronze_columns(records: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Columns of every table: ``table_name, column_name, ordinal`` and what their cells fit, null tokens left out.
 
-    Types are decided over all files of a table so that every value fits.
-    Returns ``{table_name: [(column_name, type), ...]}`` in header order
-    (metadata only: one row per column).
+    Counts of several loads can be added up, which gives the types that one load
+    of all their files would have.
     """
     head = headers(records)
-    cells = data_cells(records).join(
-        head.select("path", "table_name").distinct(), "path"
-    )
-    stats = _column_stats(cells, ["table_name", "column_name"], tokens)
+    cells = data_cells(records).join(head.select("path", "table_name").distinct(), "path")
+    counts = _column_counts(cells, ["table_name", "column_name"], tokens)
     order = head.groupBy("table_name", "column_name").agg(F.min("ordinal").alias("ordinal"))
-    rows = (
-        order.join(stats, ["table_name", "column_name"], "left")
-        .select("table_name", "column_name", "ordinal", F.coalesce("safe_type", F.lit("string")).alias("t"))
-        .orderBy("table_name", "ordinal")
-        .collect()
+    return order.join(counts, ["table_name", "column_name"], "left")
+
+
+def bronze_types(columns: DataFrame) -> dict[str, list[tuple[str, str]]]:
+    """``{table_name: [(column_name, type), ...]}`` in header order, from :func:`bronze_columns` of all loads.
+
+    Every value of every file fits its type.  Only metadata is collected: one
+    row per column.
+    """
+    measures = ["_n", "_bigint", "_double", "_date", "_ts"]
+    whole = columns.groupBy("table_name", "column_name").agg(
+        F.min("ordinal").alias("ordinal"), *[F.sum(m).alias(m) for m in measures]
     )
+    rows = whole.select("table_name", "column_name", _safe_type().alias("t"), "ordinal")
     types: dict[str, list[tuple[str, str]]] = {}
-    for r in rows:
+    for r in rows.orderBy("table_name", "ordinal", "column_name").collect():
         types.setdefault(r.table_name, []).append((r.column_name, r.t))
     return types
 
@@ -214,10 +228,12 @@ def typed_table(
     table_name: str,
     columns: list[tuple[str, str]],
     tokens: tuple[str, ...] = NULL_TOKENS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Data records of one table, cells bound to header names and typed.
 
-    Short records are padded with nulls and extra cells dropped.
+    Short records are padded with nulls and extra cells dropped.  ``keep`` names
+    columns of ``records`` to carry along.
     """
     head = headers(records).where(F.col("table_name") == table_name).groupBy("path").agg(
         F.sort_array(F.collect_list(F.struct("ordinal", "column_name"))).alias("_h")
@@ -229,7 +245,7 @@ def typed_table(
         raw = F.when(pos > 0, F.try_element_at("cells", pos))
         cleaned = F.when(null_token(raw, tokens), F.lit(None).cast("string")).otherwise(raw)
         out.append(typed_value(cleaned, spark_type).cast(spark_type).alias(name))
-    return data.select(*out)
+    return data.select(*out, *keep)
 
 
 def _file_counts(records: DataFrame) -> DataFrame:
@@ -242,34 +258,110 @@ def _file_counts(records: DataFrame) -> DataFrame:
 def load_bronze(spark: SparkSession, lines: DataFrame, target: str, mode: str = "append") -> DataFrame:
     """Load every CSV file into the table named after it under ``target``.
 
-    ``mode='append'`` adds the records of every file (a rerun duplicates
-    them); ``mode='overwrite'`` empties each receiving table once and fills it
-    with all its files.  Missing tables are created with their column types;
-    a column of an existing table whose type can't hold the new values is
-    widened first, so all values are kept.
-    Returns rows per folder and table name.
+    ``mode='append'`` adds the records of every file (a rerun adds them again);
+    ``mode='overwrite'`` empties each receiving table once and fills it with all
+    its files.  Missing tables are created.  However many loads a table gets, it holds the
+    values and types that one load of all its files would give (see
+    :func:`store_load`).  Returns rows per folder and table name.
     """
     records = parsed_records(spark, lines)
-    write_bronze_tables(spark, records, target, mode)
+    store_load(spark, records, target, uuid.uuid4().hex, replace=mode == "overwrite")
     return _file_counts(records).groupBy("folder", "table_name").agg(
         F.sum("rows").cast("long").alias("rows")
     )
 
 
-def write_bronze_tables(spark: SparkSession, records: DataFrame, target: str, mode: str) -> list[str]:
-    """Write each table's typed records; the tables are submitted as concurrent jobs."""
-    types = bronze_types(records)
+def store_load(
+    spark: SparkSession,
+    records: DataFrame,
+    target: str,
+    load: str,
+    replace: bool = False,
+    partition: str | None = None,
+) -> None:
+    """Adds the ``records`` of one load to the typed tables under ``target``.
+
+    Beside the tables, ``_text`` keeps the records as delivered and ``_columns``
+    counts which types the cells of each load fit.  Types are judged over all
+    loads.  While they stay as they are, a load only adds its own rows; when one
+    changes, the table is written again from the text, so ``1.50`` in a column
+    that turns out to hold text is ``1.50`` again.  A load counts once its
+    columns are stored, as the last step; an interrupted rewrite is made up for
+    by the next load of the table.
+
+    ``replace`` empties each receiving table first.  With ``partition``, tables
+    have a column of that name with the number of the load, and storing the same
+    load again replaces its rows.
+    """
+    root = target.rstrip("/")
+    columns = stage(bronze_columns(records).withColumn("load", F.lit(load)), "bronze-columns")
+    names = [r.table_name for r in columns.select("table_name").distinct().collect()]
+
+    def add(name: str) -> None:
+        path, text, log = f"{root}/{name}", f"{root}/_text/{name}", f"{root}/_columns/{name}"
+        new = records.where(F.col("table_name") == name).withColumn("load", F.lit(load))
+        own = columns.where(F.col("table_name") == name)
+        table = earlier = None
+        if not replace:
+            table, earlier = _stored(spark, path), _stored(spark, log, own)
+            if earlier is None and table is not None:
+                _store_rows_as_text(table.where(F.col(partition) != load) if partition else table, new, partition, text, log)
+                earlier = _stored(spark, log, own)
+            elif not _is_finished(spark, path):
+                table = None
+        _store_part(new, text, replace)
+        counted = own if earlier is None else earlier.where(F.col("load") != load).unionByName(own)
+        types = bronze_types(counted)[name]
+        fits = table is not None and {c: t for c, t in table.dtypes if c != partition} == dict(types)
+        if not fits and earlier is not None:
+            whole = _stored(spark, text, new).join(counted.select("load").distinct(), "load", "left_semi")
+            # The same path may come in several loads, each time with its own header.
+            new = whole.withColumn("path", F.concat_ws("/", "load", "path"))
+        rows = typed_table(new, name, types, keep=("load",))
+        if partition:
+            writer = rows.withColumn(partition, F.col("load").cast("long")).drop("load").write.partitionBy(partition)
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if fits else "static")
+        else:
+            writer = rows.drop("load").write.mode("append" if fits else "overwrite")
+        writer.parquet(path)
+        _store_part(own, log, replace)
+
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(names)))) as pool:
+        list(pool.map(add, sorted(names)))
+
+
+def _store_part(rows: DataFrame, path: str, replace: bool) -> None:
+    """Writes one load's part of a table that is partitioned by ``load``."""
+    mode = "static" if replace else "dynamic"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("load").parquet(path)
+
+
+def _stored(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, with the schema of ``like``; None if there is none."""
+    try:
+        return (spark.read.schema(like.schema) if like else spark.read).parquet(path)
+    except AnalysisException:
+        return None
 
-    def write(table_name: str) -> str:
-        path = f"{target.rstrip('/')}/{table_name}"
-        columns = types[table_name]
-        if mode == "append":
-            columns = widen_table(spark, path, columns)
-        typed_table(records, table_name, columns).write.mode(mode).parquet(path)
-        return table_name
 
-    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(types)))) as pool:
-        return list(pool.map(write, sorted(types)))
+def _is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the last rewrite of the table at ``path`` came to its end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
+def _store_rows_as_text(table: DataFrame, like: DataFrame, partition: str | None, text: str, log: str) -> None:
+    """Takes over the rows of a ``table`` that was not filled by :func:`store_load`, as load -1."""
+    names = [c for c in table.columns if c != partition]
+    values = F.array(*[F.coalesce(table[c].cast("string"), F.lit("")) for c in names])
+    rows = table.select(F.lit(2).alias("record_no"), values.alias("cells"))
+    head = table.sparkSession.createDataFrame([(1, names)], rows.schema)
+    known = {"record_no", "cells"}
+    filled = {f.name: F.lit("-1" if f.name == "load" else None).cast(f.dataType) for f in like.schema if f.name not in known}
+    filled |= {c: F.lit(text.rsplit("/", 1)[1]) for c in ("table_name", "path")}
+    records = head.unionByName(rows).withColumns(filled).select(*[F.col(f.name).cast(f.dataType) for f in like.schema])
+    _store_part(records, text, replace=True)
+    _store_part(bronze_columns(records).withColumn("load", F.lit("-1")), log, replace=True)
 
 
 def parsed_records(spark: SparkSession, lines: DataFrame) -> DataFrame:
@@ -284,55 +376,13 @@ def parsed_records(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def wider_type(stored: str, incoming: str) -> str:
-    """A column type that holds the values of both."""
-    if stored == incoming:
-        return stored
-    return "double" if {stored, incoming} == {"bigint", "double"} else "string"
-
-
-def widen_table(
-    spark: SparkSession, path: str, columns: list[tuple[str, str]], partition: str | None = None
-) -> list[tuple[str, str]]:
-    """Makes the table at ``path`` fit for ``columns``; returns the types to write them with.
-
-    If a stored column is too narrow, a copy of the table with wider types takes
-    its place before anything is appended.  The old files stay beside it, in a
-    folder named ``_replaced-...``, for the owner to delete.
-    """
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return columns
-    stored = dict(table.dtypes)
-    wanted = [(c, wider_type(stored.get(c, t), t)) for c, t in columns]
-    changed = {c: F.col(c).cast(t) for c, t in wanted if c in stored and stored[c] != t}
-    if changed:
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        mark = uuid.uuid4().hex
-        copy = f"{parent}/_widened-{name}-{mark}"
-        writer = table.withColumns(changed).write
-        (writer.partitionBy(partition) if partition else writer).parquet(copy)
-        _rename(spark, path, f"{parent}/_replaced-{name}-{mark}")
-        _rename(spark, copy, path)
-        spark.catalog.refreshByPath(path)
-    return wanted
-
-
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    old, new = hadoop.Path(source), hadoop.Path(target)
-    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
-        raise OSError(f"{source} could not be renamed to {target}")
-
-
 def reload_bronze_overwrite(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Replace every receiving table with the records of all its files.
 
     Rows and files per table name; running it twice leaves identical tables.
     """
     records = parsed_records(spark, lines)
-    write_bronze_tables(spark, records, target, "overwrite")
+    store_load(spark, records, target, uuid.uuid4().hex, replace=True)
     return _file_counts(records).groupBy("table_name").agg(
         F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("files")
     )
@@ -412,7 +462,8 @@ def silver_typed_landing(
         # Good records keep their file's header so they bind and type like a load.
         good = checked.where(F.col("reason").isNull()).select(*records.columns)
         kept = good.unionByName(records.where(F.col("record_no") == 1))
-        write_bronze_tables(spark, kept, f"{target.rstrip('/')}/silver", "overwrite")
+        for name, columns in bronze_types(bronze_columns(kept)).items():
+            typed_table(kept, name, columns).write.mode("overwrite").parquet(f"{target.rstrip('/')}/silver/{name}")
         checked.where(F.col("reason").isNotNull()).select(
             "table_name", "path", F.col("first_line").alias("line"), "reason", "cells"
         ).write.mode("overwrite").parquet(f"{target.rstrip('/')}/quarantine")

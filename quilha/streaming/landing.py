@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from quilha.plans.ingest import bronze_types, csv_scan, typed_table, widen_table
+from quilha.plans.ingest import csv_scan, store_load
 from quilha.session import checkpoint_dir
 from quilha.sources.landing import csv_records, number_lines, text_lines
 from quilha.streaming.orders import run_available
@@ -121,7 +121,7 @@ def bronze_ingest_stream(
 
     Each micro-batch writes its records into a ``_batch`` partition of every
     table it feeds, replacing that partition if the batch is re-run, and logs
-    the files it loaded.  Columns too narrow for new values are widened first.
+    the files it loaded.  Column types are judged over all batches.
     """
     spark = files.sparkSession
     log_table = f"{target}/_loaded_files"
@@ -129,14 +129,7 @@ def bronze_ingest_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         checkpoint_dir(spark)
         records = csv_records(batch_lines(batch)).checkpoint(eager=True)
-        for table_name, columns in bronze_types(records).items():
-            path = f"{target}/{table_name}"
-            columns = widen_table(spark, path, columns, "_batch")
-            typed_table(records, table_name, columns).withColumn(
-                "_batch", F.lit(batch_id).cast("long")
-            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "_batch"
-            ).parquet(path)
+        store_load(spark, records, target, str(batch_id), partition="_batch")
         loaded = records.groupBy("path", "table_name").agg(
             F.count_if(F.col("record_no") > 1).alias("rows")
         ).withColumn("_batch", F.lit(batch_id).cast("long"))

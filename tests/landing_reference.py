@@ -4,42 +4,35 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from datetime import datetime
+from itertools import islice
 
-PRIORITY = ("VARCHAR", "NUMERIC", "TIMESTAMP", "DATE", "INTEGER")
 TOKENS = {"NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "<NA>", "#N/A"}
 
+# What a trimmed cell must look like to be of a kind; the first that matches counts.
+NUMBER = r"[0-9]+(?:_[0-9]+)*"
+SHAPES = {
+    "INTEGER": rf"[+-]?{NUMBER}",
+    "NUMERIC": rf"[+-]?(?:(?:{NUMBER}\.?(?:{NUMBER})?|\.{NUMBER})(?:[eE][+-]?{NUMBER})?|(?i:nan|inf(?:inity)?))",
+    "TIMESTAMP": r"(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)",
+    "DATE": r"(\d{4})-(\d\d?)-(\d\d?)",
+    "VARCHAR": r"(?s:.+)",
+}
+STRENGTH = ["INTEGER", "DATE", "TIMESTAMP", "NUMERIC", "VARCHAR"]
 
-def python_kind(value: str):
-    v = value.strip()
-    if not v:
-        return None
-    if v.isascii():
-        try:
-            int(v)
-            return "INTEGER"
-        except ValueError:
-            pass
-        try:
-            float(v)
-            return "NUMERIC"
-        except ValueError:
-            pass
-    for fmt, label in (("%Y-%m-%d %H:%M:%S", "TIMESTAMP"), ("%Y-%m-%d", "DATE")):
-        try:
-            datetime.strptime(v, fmt)
-            return label
-        except ValueError:
-            pass
-    return "VARCHAR"
 
+def exists(fields: tuple[str, ...]) -> bool:
+    """Whether year, month, day and so on name a moment of the calendar; numbers have no fields."""
+    try:
+        return not fields or bool(datetime(*map(int, fields)))
+    except ValueError:
+        return False
 
-def resolve(kinds) -> str:
-    kinds = {k for k in kinds if k}
-    for name in PRIORITY:
-        if name in kinds:
-            return name
-    return "VARCHAR"
+
+def python_kind(value: str) -> str | None:
+    matches = ((kind, re.fullmatch(shape, value.strip(), re.ASCII)) for kind, shape in SHAPES.items())
+    return next((kind for kind, found in matches if found and exists(found.groups())), None)
 
 
 def files_from_lines(pdf) -> dict[str, str]:
@@ -55,14 +48,11 @@ def records(text: str) -> list[list[str]]:
 
 
 def infer(text: str, sample: int | None = 1000) -> list[tuple[int, str, str]]:
-    rows = records(text)
-    if not rows:
-        return []
-    header, data = rows[0], rows[1:]
-    if sample is not None:
-        data = data[:sample]
-    out = []
-    for i, name in enumerate(header):
-        kinds = {python_kind(r[i]) for r in data if i < len(r)}
-        out.append((i + 1, name, resolve(kinds)))
-    return out
+    """Number, name and kind of every column: the strongest kind among its cells, or VARCHAR if it has none."""
+    header, *data = records(text) or [[]]
+    strongest = [-1] * len(header)
+    for row in islice(data, sample):
+        for i, value in enumerate(row[: len(header)]):
+            if kind := python_kind(value):
+                strongest[i] = max(strongest[i], STRENGTH.index(kind))
+    return [(i + 1, name, STRENGTH[strongest[i]]) for i, name in enumerate(header)]

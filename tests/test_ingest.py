@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from quilha.functions.kinds import cell_kind
 from quilha.plans import ingest as I
@@ -293,6 +297,43 @@ def test_later_appends_lose_no_value(spark, workdir):
     ]
 
 
+LOADS = [
+    ["1,10,2", "2,,3"],
+    ["3,,", "4,NA,"],
+    ["5,1.50,2.50", "6,+7,1e3"],
+    ["7,0012,2025-3-20", "8,NF-7,"],
+    ["9,3,1"],
+]
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 4, 5])
+def test_loads_apart_equal_one_load(spark, workdir, count):
+    """After every load the table has the values and types of one load of all files so far."""
+    parts = [_lines(spark, f"b{i}", rows) for i, rows in enumerate(LOADS[:count])]
+    for part in parts:
+        I.load_bronze(spark, part, f"{workdir}/apart")
+    I.load_bronze(spark, reduce(DataFrame.unionAll, parts), f"{workdir}/once")
+    apart, once = (spark.read.parquet(f"{workdir}/{x}/notes") for x in ("apart", "once"))
+    assert apart.dtypes == once.dtypes
+    assert_rows_match(apart.collect(), once.collect())
+
+
+def test_interrupted_rewrite_is_made_up_for(spark, workdir):
+    I.load_bronze(spark, _lines(spark, "b1", ["1,10,2"]), workdir)
+    os.remove(f"{workdir}/notes/_SUCCESS")  # as if a rewrite had stopped halfway
+    for path in glob.glob(f"{workdir}/notes/*.parquet"):
+        os.remove(path)
+    I.load_bronze(spark, _lines(spark, "b2", ["2,11,3"]), workdir)
+    assert sorted(r.id for r in spark.read.parquet(f"{workdir}/notes").collect()) == [1, 2]
+
+
+def test_load_into_a_table_made_elsewhere(spark, workdir):
+    spark.createDataFrame([(1, None, 2.5)], "id long, code long, price double").write.parquet(f"{workdir}/notes")
+    I.load_bronze(spark, _lines(spark, "b1", ["2,A7,3"]), workdir)
+    table = spark.read.parquet(f"{workdir}/notes")
+    assert sorted(tuple(r) for r in table.collect()) == [(1, None, 2.5), (2, "A7", 3.0)]
+
+
 def test_exported_csv_keeps_spaces_and_quotes(spark, workdir):
     rows = [(1, " pos"), (2, "ecommerce "), (3, 'say "hi", twice'), (4, None)]
     target = f"{workdir}/orders_csv"
