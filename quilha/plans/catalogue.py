@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quilha.functions.calendar import parse_month
 from quilha.functions.money import money_sum
 from quilha.operators.sales import sales_lines
-from quilha.session import checkpoint_dir
+from quilha.plans.forecast import TEST_MONTHS, rolling_forecast_series, summarise_backtest
+from quilha.session import checkpoint_dir, stage
 from quilha.sources.tables import Tables
 
 PATH_SEPARATOR = " > "
@@ -94,6 +96,23 @@ def root_category_sales(lines: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def category_monthly_demand(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Monthly units and moving-average forecast per top-level category, with the backtest's figures on every row.
+
+    Lines whose category is unknown or sits on a parent cycle are left out.
+    """
+    tree = stage(category_tree(categories).where("root_id is not null"), "category-roots")
+    rolled = lines.join(tree.select("category_id", "root_id"), "category_id")
+    series = stage(rolling_forecast_series(rolled, key="root_id"), "category-series")
+    tested = series.where(F.col("month").isin(*map(parse_month, TEST_MONTHS)))
+    figures = summarise_backtest(tested, "root_id").select("root_id", "mae", "forecast_total")
+    roots = categories.select(F.col("id").alias("root_id"), F.col("name").alias("root_name"))
+    return series.join(roots, "root_id").join(figures, "root_id", "left").select(
+        "root_id", "root_name", "month", F.col("actual").alias("units"), "forecast", "mae",
+        F.coalesce("forecast_total", F.lit(0)).alias("forecast_total"),
+    )
+
+
 def run_category_tree(spark: SparkSession, root: str) -> DataFrame:
     return category_tree(Tables(spark, root).categories)
 
@@ -102,3 +121,9 @@ def run_root_category_sales(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lines = sales_lines(t.store_orders, t.order_items, t.product_variants, t.products)
     return root_category_sales(lines, t.categories)
+
+
+def run_category_monthly_demand(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    lines = sales_lines(t.store_orders, t.order_items, t.product_variants, t.products)
+    return category_monthly_demand(lines, t.categories)

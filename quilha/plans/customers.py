@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quilha.functions.calendar import month_start
 from quilha.functions.money import money_sum
-from quilha.functions.text import digits_only
+from quilha.functions.text import digits_only, strip_whitespace
 from quilha.operators.sales import sales_lines
-from quilha.operators.versions import current_orders, distinct_items
+from quilha.operators.versions import current_orders, distinct_items, latest_by_key
 from quilha.session import stage
 from quilha.sources.tables import Tables
 
@@ -174,6 +175,53 @@ def customer_dedup(customers: DataFrame) -> DataFrame:
     )
 
 
+def customer_master(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per person or company: accounts with the same tax-id digits merged.
+
+    The name is that of the lowest account, the email the latest usable one of
+    any account, both tidied.  Current orders are added up by account first, so
+    a busy account is one row when its group is merged.  ``revenue`` is null
+    where no order has a total.
+    """
+    current = latest_by_key(orders.select("id", "updated_at", "customer_id", "total"))
+    bought = current.where("customer_id is not null").groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.sum("total").alias("revenue")
+    )
+    digits = F.nullif(digits_only("tax_id"), F.lit(""))
+    email = F.nullif(F.lower(strip_whitespace("email")), F.lit(""))
+    name = F.regexp_replace(strip_whitespace("legal_name"), r"\s+", " ")
+    accounts = customers.select(
+        "id", "updated_at", digits.alias("tax_id"), email.alias("email"), name.alias("legal_name")
+    ).join(bought, F.col("id") == F.col("customer_id"), "left")
+    latest = F.when(F.col("email").isNotNull(), F.struct("updated_at", -F.col("id")))
+    # Accounts without digits stand alone.
+    alone = F.when(F.col("tax_id").isNull(), F.col("id"))
+    return accounts.groupBy("tax_id", alone.alias("_alone")).agg(
+        F.min("id").alias("person_id"),
+        F.count("*").alias("accounts"),
+        F.min_by("legal_name", "id").alias("legal_name"),
+        F.max_by("email", latest).alias("email"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        money_sum("revenue").alias("revenue"),
+    ).select("person_id", "accounts", "tax_id", "legal_name", "email", "orders", "revenue")
+
+
+def repeat_purchase_rate(orders: DataFrame, days: int = 90) -> DataFrame:
+    """Share of customers with a second order within ``days`` of their first, per month of the first.
+
+    Only the two earliest current orders of a customer are needed; each task
+    passes on no more than two per customer.
+    """
+    current = latest_by_key(orders.select("id", "updated_at", "customer_id", "created_at")).where("customer_id is not null")
+    earliest = Window.partitionBy("customer_id").orderBy("created_at")
+    two = current.select("customer_id", "created_at", F.row_number().over(earliest).alias("place")).where("place <= 2")
+    first, last = F.min("created_at"), F.max("created_at")
+    soon = (F.count("*") == 2) & (last <= first + F.make_dt_interval(F.lit(days)))
+    return two.groupBy("customer_id").agg(month_start(first).alias("month"), soon.alias("repeats")).groupBy("month").agg(
+        F.count("*").alias("customers"), F.count_if("repeats").alias("repeaters"), F.avg(F.col("repeats").cast("int")).alias("rate")
+    )
+
+
 def _lines(t: Tables) -> DataFrame:
     return sales_lines(t.store_orders, t.order_items, t.product_variants, t.products)
 
@@ -215,3 +263,11 @@ def run_customer_dedup(spark: SparkSession, root: str) -> DataFrame:
     return customer_dedup(Tables(spark, root).customers)
 
 
+def run_customer_master(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    master = customer_master(t.customers, t.store_orders)
+    return stage(master, "customer-master")
+
+
+def run_repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_purchase_rate(Tables(spark, root).store_orders)

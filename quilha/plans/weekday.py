@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quilha.functions.calendar import sale_date, weekday_name, weekday_number
+from quilha.functions.calendar import day_range, sale_date, weekday_name, weekday_number
 from quilha.functions.money import SUM_TYPE, mean_in_cents, money_sum
 from quilha.functions.text import standard_status
 from quilha.operators.series import fill_daily_gaps
@@ -130,6 +130,23 @@ def clean_weekday_sales(
     return weekday_sales(current.where(~voided), channel)
 
 
+def location_weekday_sales(orders: DataFrame, channel: str = STORE_CHANNEL) -> DataFrame:
+    """Weekday averages of each store location over its own calendar, from its first to its last order."""
+    store = store_orders_of(orders, channel).where("location_id is not null")
+    daily = store.groupBy("location_id", sale_date("created_at").alias("sale_date")).agg(money_sum("total").alias("sales"))
+    bounds = daily.groupBy("location_id").agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
+    calendar = bounds.select("location_id", F.explode(day_range(F.col("first"), F.col("last"))).alias("sale_date"))
+    value = F.coalesce("sales", F.lit(0).cast(SUM_TYPE))
+    filled = calendar.join(daily, ["location_id", "sale_date"], "left").withColumn("value", value)
+    per_weekday = filled.groupBy("location_id", weekday_number("sale_date").alias("weekday")).agg(
+        F.sum("value").alias("total"), F.count("*").alias("days"), F.count_if(F.col("value") == 0).alias("zero_days")
+    )
+    return per_weekday.select(
+        "location_id", "weekday", weekday_name("weekday").alias("weekday_name"),
+        mean_in_cents(F.col("total"), F.col("days")).alias("avg_sales"), "days", "zero_days",
+    )
+
+
 def run_weekday_sales(spark: SparkSession, root: str) -> DataFrame:
     return weekday_sales(Tables(spark, root).store_orders)
 
@@ -152,3 +169,7 @@ def run_weekday_bias(spark: SparkSession, root: str) -> DataFrame:
 
 def run_clean_weekday_sales(spark: SparkSession, root: str) -> DataFrame:
     return clean_weekday_sales(Tables(spark, root).store_orders)
+
+
+def run_location_weekday_sales(spark: SparkSession, root: str) -> DataFrame:
+    return location_weekday_sales(Tables(spark, root).store_orders)
