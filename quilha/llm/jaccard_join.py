@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quilha.llm.components import connected_components
+from quilha.llm.members import likely_members
 from quilha.llm.tiles import tiled
 from quilha.llm.words import ASCII_MARKS, Words, hash_spans, mix, slices, split_words, word_rule
 from quilha.session import stage
@@ -195,9 +196,9 @@ def _leaves(classes: DataFrame, docs: DataFrame, n: int, threshold: float) -> Da
         done.append(sized if last else sized.where(F.col("members") <= LEAF))
         if last:
             break
-        nodes = large.groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("bucket").alias("nodes"))
+        nodes = stage(large.groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("bucket").alias("nodes")), "bucket-nodes")
         placed = stage(
-            docs.join(nodes, "doc_id").mapInArrow(_children(n, threshold), "id long, bucket long").distinct(),
+            likely_members(docs, "doc_id", nodes.select("doc_id")).join(nodes, "doc_id").mapInArrow(_children(n, threshold), "id long, bucket long").distinct(),
             "buckets",
         )
     leaves = done[0]
@@ -247,7 +248,7 @@ def _compare(leaves: DataFrame, classes: DataFrame, docs: DataFrame, n: int, thr
         ),
         "likely-members",
     )
-    texts = docs.join(close.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
+    texts = likely_members(docs, "doc_id", close.select("id")).dropDuplicates(["doc_id"])
     return (
         close.join(texts, close.id == texts.doc_id)
         .groupBy(*_TILE)
