@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_folder)``, works on all that the one
 before it kept and returns documents again; the last returns packed pieces.
+Documents may lack an id, repeat rows or ids, and have texts that are null, empty
+or very long.  Every stage returns one row for each row that it keeps.
 """
 
 from __future__ import annotations
@@ -30,17 +32,22 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, without the passages that one with a smaller id holds."""
-    kept = remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("_kept"))
-    text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.col("_kept"))
-    joined = docs.join(kept, "doc_id", "left").withColumn("text", text)
+    """All documents, without the passages that one with a smaller id holds; one row for each."""
+    cut = remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id", "text_hash"])
+    cut = cut.select(F.col("doc_id").alias("_id"), "text_hash", F.col("text").alias("_kept"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    joined = docs.join(cut, same, "left").withColumn("text", F.coalesce("_kept", "text"))
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, jobs.read(spark, tables, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item.
+
+    Rows that share an id go together; one without id is told apart by its text.
+    """
+    known = F.coalesce("doc_id", F.xxhash64("text"))
+    leaks = find_leaks(docs.withColumn("doc_id", known), jobs.read(spark, tables, "benchmark")).select(F.col("doc_id").alias("_leak"))
+    return docs.join(leaks.distinct(), known == F.col("_leak"), "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -20,7 +20,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -215,7 +215,16 @@ def load_tokenizer(text: str) -> Callable[[str], list[int]]:
     times faster; any other kind on ``tokenizers``.
     """
     if (key := hash(text)) not in _tokenizers:
-        _tokenizers[key] = _byte_level(json.loads(text)) or _general(text)
+        general = cache(lambda: _general(text))
+        fast = _byte_level(json.loads(text))
+
+        def encode(x: str) -> list[int]:
+            try:
+                return fast(x) if fast else general()(x)
+            except ValueError:  # the fast one gives up on white space of about a million characters
+                return general()(x)
+
+        _tokenizers[key] = encode
     return _tokenizers[key]
 
 

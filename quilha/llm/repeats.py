@@ -36,7 +36,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cuts repeated words out of ``documents`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``text`` (the kept words with the white space between
-    them), ``n_words`` and ``n_removed``, one row per input row.  Words are runs
+    them), ``n_words``, ``n_removed`` and ``text_hash`` (``xxhash64`` of the input
+    text), one row per input row.  Words are runs
     without white space, compared as written.  A word goes if a window covering
     it also starts in a document with a smaller id; windows are judged on the
     input.  A null text has no words and comes back empty; a null id counts as
@@ -48,7 +49,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     chunks = max(1, -(-documents.count() // CHUNK_DOCUMENTS))
     parts = max(1, chunks // CHUNKS_PER_PART)
     docs = documents.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), "doc_id", "text"
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), "doc_id", "text",
+        F.xxhash64("text").alias("text_hash"),
     )
     lengths = level_lengths(window)
     first = docs.groupBy("chunk").applyInArrow(_anchors(lengths, parts), _HASHES)
@@ -59,7 +61,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         )
         repeated = _seen_elsewhere(found, keep_all=longer != window)
     return _with_chunk(docs, repeated).applyInArrow(
-        _cut(window), "doc_id long, text string, n_words long, n_removed long"
+        _cut(window), "doc_id long, text string, n_words long, n_removed long, text_hash long"
     )
 
 
@@ -241,6 +243,7 @@ def _cut(window: int):
                 "text": texts.cast(pa.string()),
                 "n_words": np.diff(words.bounds),
                 "n_removed": n_removed,
+                "text_hash": table.column("text_hash"),
             }
         )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -140,15 +140,26 @@ def likely_states(model: RoleModel, lines: list[str]) -> list[str]:
 
 
 def turns_of(model: RoleModel, text: str | None) -> list[dict[str, str]]:
-    """Roles and texts of a transcript's turns, without speaker markers."""
+    """Roles and texts of a transcript's turns, without speaker markers.
+
+    A marker names the role of its turn or a speaker.  Where speakers are marked
+    by role, another name counts as one only if it begins several lines.
+    """
     if not (text or "").strip():
         return []
     lines = text.split("\n")
+    states = likely_states(model, lines)
+    speakers = Counter(m[1].lower() for x in lines if (m := _MARKER.match(x)))
+    by_name = speakers.total() > 1 and not {"user", "assistant"} & {MARKERS.get(x) for x in speakers}
     turns: list[tuple[str, list[str]]] = []
-    for state, line in zip(likely_states(model, lines), lines):
+    for state, line in zip(states, lines):
         place, role = state.split("-")
         if place == "first":
-            turns.append((role, [line[m.end() :] if (m := _MARKER.match(line)) else line]))
+            marker = _MARKER.match(line)
+            name = marker[1].lower() if marker else ""
+            # Other text before a colon, as in "Error: no file", is part of what was said.
+            speaks = MARKERS[name] == role if name in MARKERS else by_name or speakers[name] > 1
+            turns.append((role, [line[marker.end() :] if marker and speaks else line]))
         else:
             turns[-1][1].append(line)
     return [{"role": role, "text": "\n".join(own).strip()} for role, own in turns]

@@ -22,6 +22,12 @@ def test_fast_tokenizer_gives_the_same_ids(tokenizer):
         assert fast(sample) == general(sample)
 
 
+def test_very_long_white_space(tokenizer):
+    text = open(tokenizer, encoding="utf-8").read()
+    for sample in (" " * 2_000_000, "a" + "\n" * 1_500_000 + "b"):
+        assert load_tokenizer(text)(sample) == packing._general(text)(sample)
+
+
 @pytest.mark.parametrize("weights", [(1000003, 50, 7000, 1), (1, 1, 1, 1), (0.5, 3, 0.001, 10)])
 def test_every_window_holds_the_mixture(monkeypatch, weights):
     monkeypatch.setattr(packing, "BLOCK", 5)
