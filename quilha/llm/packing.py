@@ -74,7 +74,10 @@ class Mixture:
             for size, weight in zip(self.sizes, self.weights)
         ]
         missing = tokens - sum(counts)
-        due = lambda q, x: (Fraction(2 * x + 1) / self.weights[q], q)
+
+        def due(q: int, x: int) -> tuple[Fraction, int]:
+            return Fraction(2 * x + 1) / self.weights[q], q
+
         if missing > 0:
             heap = [due(q, x) for q, x in enumerate(counts) if x < self.sizes[q]]
             heapq.heapify(heap)
