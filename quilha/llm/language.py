@@ -21,7 +21,7 @@ from quilha.llm.words import slices
 STRETCH = 64
 HIDDEN = 8
 TRAINING_TEXTS = 3000
-STRETCHES_PER_TEXT = 6
+TRAINING_STRETCHES = 18_000
 EPOCHS = 3
 BATCH = 128
 RATE = 0.01
@@ -137,43 +137,51 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(owners), np.concatenate(lengths)
 
 
-def fit_language(examples: DataFrame, texts: int = TRAINING_TEXTS, seed: int = 11) -> LanguageModel:
-    """Learns from ``examples`` (``text``, ``lang``) on at most ``texts`` different texts.
+def fit_language(
+    examples: DataFrame, texts: int = TRAINING_TEXTS, most: int = TRAINING_STRETCHES, seed: int = 11
+) -> LanguageModel:
+    """Learns from ``examples`` (``text``, ``lang``) on at most ``texts`` different texts and ``most`` stretches of them.
 
-    Every language has an equal share of them.  Each gives up to ``STRETCHES_PER_TEXT`` stretches, spread over the whole
-    text.  Rows without text or language are left out.
+    Every language has an equal share of both.  The texts of a language take
+    turns: each gives one stretch from anywhere in it, then each a second one,
+    until the share is used up.  Short texts and last stretches count like any
+    other.  Rows without text or language are left out.
     """
 
-    def drawn(batches):
+    def dealt(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                rows, owners, lengths = stretches(part.column("text"))
-                full = lengths == STRETCH
-                langs, data = [], []
-                for i, lang in enumerate(part.column("lang").to_pylist()):
-                    own = rows[(owners == i) & full]
-                    own = own[:: max(1, -(-len(own) // STRETCHES_PER_TEXT))]
-                    langs.append(lang)
-                    data.append(own.tobytes())
+                rows, owners, _ = stretches(part.column("text"))
+                counts = np.bincount(owners, minlength=part.num_rows)
+                turns = [np.random.default_rng(seed).permutation(count) for count in counts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs, pa.string()), pa.array(data, pa.binary())], names=["lang", "data"]
+                    [
+                        part.column("lang").take(pa.array(owners)),
+                        pa.array(np.concatenate(turns).astype(np.int64)),
+                        pa.array([row.tobytes() for row in rows], pa.binary()),
+                    ],
+                    names=["lang", "turn", "data"],
                 )
 
-    usable = examples.where("text is not null and lang is not null").select("text", "lang")
+    usable = examples.where("text <> '' and lang is not null").select("text", "lang")
     languages = [r.lang for r in usable.select("lang").distinct().orderBy("lang").collect()]
-    share = max(1, texts // max(1, len(languages)))
+    share, room = (max(1, bound // max(1, len(languages))) for bound in (texts, most))
     # The smallest hashes of each language are found first; only their texts move, one for all its copies.
     hashed = usable.withColumn("hash", F.xxhash64("text", F.lit(seed)))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = hashed.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= share)
-    drawn_texts = hashed.join(F.broadcast(ranked.select("lang", "hash")), ["lang", "hash"])
-    sample = drawn_texts.groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("hash", "lang")
-    data, labels = [np.zeros((0, STRETCH), np.uint8)], [np.zeros(0, np.int64)]
-    for row in sample.select("text", "lang").mapInArrow(drawn, "lang string, data binary").toArrow().to_pylist():
-        own = np.frombuffer(row["data"], dtype=np.uint8).reshape(-1, STRETCH)
-        data.append(own)
-        labels.append(np.full(len(own), languages.index(row["lang"])))
-    return _train(languages, np.concatenate(data), np.concatenate(labels), seed)
+    ranked = _first(hashed.select("lang", "hash").distinct(), share, "hash")
+    drawn_texts = hashed.join(F.broadcast(ranked), ["lang", "hash"])
+    sample = drawn_texts.groupBy("lang", "hash").agg(F.min("text").alias("text")).select("text", "lang")
+    rows = _first(sample.mapInArrow(dealt, "lang string, turn long, data binary"), room, "turn", "data")
+    found = rows.orderBy("lang", "turn", "data").toArrow()
+    data = np.frombuffer(b"".join(found["data"].to_pylist()), dtype=np.uint8).reshape(-1, STRETCH)
+    labels = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int64)
+    return _train(languages, data, labels, seed)
+
+
+def _first(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    """The first ``count`` rows of each language."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
 def _train(languages: list[str], data: np.ndarray, labels: np.ndarray, seed: int) -> LanguageModel:
@@ -209,13 +217,14 @@ def _train(languages: list[str], data: np.ndarray, labels: np.ndarray, seed: int
 
 
 def _slopes(model: LanguageModel, data: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-    """Gradients of the mean log loss over all positions, in the order of the weights."""
+    """Gradients of the mean log loss over all positions but the padding, in the order of the weights."""
     ahead, behind = [], []
     back = data[::-1]
     states = np.concatenate([model.forward.run(data, ahead), model.backward.run(back, behind)[::-1]], axis=2)
     error = _softmax(states @ model.output + model.bias)
     error[:, np.arange(len(labels)), labels] -= 1
-    error /= np.float32(data.size)
+    read = data > 0
+    error *= (read / np.float32(max(1, read.sum())))[:, :, None].astype(np.float32)
     outer = error @ model.output.T
     flat = error.reshape(-1, error.shape[2])
     return [
