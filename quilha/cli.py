@@ -9,6 +9,7 @@ Examples::
     python -m quilha neighbours --tables /data/tables --name "Fita de Vedação Marítima 19mm"
     python -m quilha elite --tables /data/tables --by categories
     python -m quilha dashboard --tables /data/tables --target /gold/dashboard
+    python -m quilha refresh --tables /data/tables --target /warehouse
     python -m quilha csv-sql --csv /exports/orders.csv --query "SELECT count(*) FROM {view}"
     python -m quilha infer-ddl --landing /landing/bronze --out /ddl
     python -m quilha load-bronze --landing /landing/bronze --target /lake/bronze
@@ -75,6 +76,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", required=True)
     p.add_argument("--target", required=True)
 
+    p = sub.add_parser("refresh", help="rebuild and check all bronze, silver and gold tables")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--target", required=True)
+
     p = sub.add_parser("csv-sql", help="run SQL on a headed CSV file without loading it")
     p.add_argument("--csv", required=True)
     p.add_argument("--query", required=True, help="SQL with {view} in place of the table name")
@@ -143,6 +148,11 @@ def main(argv: list[str] | None = None) -> int:
         from quilha.plans.marts import refresh_dashboard
 
         refresh_dashboard(spark, args.tables, args.target).show()
+    elif args.command == "refresh":
+        from quilha.plans.warehouse import refresh_warehouse
+        from quilha.sources.tables import Tables
+
+        refresh_warehouse(Tables(spark, args.tables), args.target).show(1000, truncate=False)
     elif args.command == "csv-sql":
         from quilha.plans.ingest import csv_sql
 
