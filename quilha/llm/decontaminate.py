@@ -1,10 +1,12 @@
 """Benchmark items that leaked into training documents.
 
 Every window of a document that has the size of a benchmark item gets a SimHash
-fingerprint of its words.  Fingerprints are cut into ``RADIUS + 1`` blocks: two
-that differ in at most ``RADIUS`` bits agree in a whole block, so looking up
-blocks finds all of them.  What is found is verified by the exact similarity of
-the weighted word shingles.
+fingerprint of its words.  Fingerprints are cut into blocks, more than half as
+many as ``RADIUS``: two that differ in at most ``RADIUS`` bits have a block with at
+most one differing bit, so looking up blocks and their near codes finds all of
+them.  What is found is verified by the exact similarity of the weighted word
+shingles.  Of passages edited down to the very threshold, about 0.2 % lie outside
+the radius.
 
 A window without any shingle of an item of its size can't reach the threshold;
 such windows are skipped, which leaves the result as it is.
@@ -24,7 +26,7 @@ from quilha.llm.words import ASCII_MARKS, Words, slices, split_words, word_rule
 
 SHINGLE = 5
 THRESHOLD = 0.8
-RADIUS = 11
+RADIUS = 17
 ITEMS_AT_ONCE = 20_000
 
 _RULE = word_rule(ASCII_MARKS, ignore_case=True)
@@ -66,13 +68,14 @@ class HammingIndex:
 
     def __init__(self, stored: np.ndarray, radius: int = RADIUS) -> None:
         self.stored, self.radius = stored, radius
-        edges = np.linspace(0, 64, radius + 2).astype(int)
+        edges = np.linspace(0, 64, radius // 2 + 2).astype(int)
         self.blocks = []
         for low, high in zip(edges, edges[1:]):
             shift, mask = np.uint64(low), np.uint64((1 << int(high - low)) - 1)
-            codes = (stored >> shift) & mask
+            flips = np.concatenate(([0], 1 << np.arange(high - low))).astype(np.uint64)
+            codes = (((stored >> shift) & mask)[:, None] ^ flips).ravel()
             order = np.argsort(codes, kind="stable")
-            self.blocks.append((shift, mask, codes[order], order))
+            self.blocks.append((shift, mask, codes[order], order // len(flips)))
 
     def search(self, queries: np.ndarray) -> np.ndarray:
         """Pairs (query, stored) as rows, each once."""

@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
-from quilha.llm.decontaminate import HammingIndex, find_leaks
+from quilha.llm.decontaminate import THRESHOLD, HammingIndex, find_leaks, similarity
 from quilha.llm.quality import fit_quality, quality_score
 from tests.llm.corpus import sentence
 
@@ -29,14 +31,37 @@ def test_leaks_are_found_and_clean_text_is_not(spark):
     assert all(0.8 <= r.similarity <= 1 for r in found)
 
 
-def test_hamming_blocks_miss_nothing():
+def test_passages_edited_down_to_the_threshold_are_found(spark):
+    # Made-up items whose ends are replaced as far as the similarity allows.
+    rng = random.Random(9)
+
+    def bag(words):
+        return Counter(zip(*(words[i:] for i in range(5))))
+
+    items = [sentence(rng, rng.randrange(15, 60), 900) for _ in range(150)]
+    edited = []
+    for words in items:
+        fits = [words]
+        for k in range(1, len(words)):
+            changed = [f"new{i}" if i < k // 2 or i >= len(words) - k + k // 2 else x for i, x in enumerate(words)]
+            if similarity(bag(changed), bag(words)) >= THRESHOLD:
+                fits.append(changed)
+        edited.append(fits[-1])
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(edited)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {r.doc_id for r in find_leaks(docs, bench).collect() if r.doc_id == r.item_id}
+    assert len(found) >= 149
+
+
+@pytest.mark.parametrize("radius", [0, 1, 11, 17])
+def test_hamming_blocks_miss_nothing(radius):
     random_bits = np.random.default_rng(1)
     stored = random_bits.integers(0, 1 << 63, 300, dtype=np.uint64)
     queries = stored[:100].copy()
-    for bit in range(14):
-        queries[: 7 * bit] ^= np.uint64(1) << np.uint64(bit * 4)
-    found = {tuple(x) for x in HammingIndex(stored, 11).search(queries).tolist()}
-    near = np.bitwise_count(queries[:, None] ^ stored[None]) <= 11
+    for bit in range(20):
+        queries[: 5 * bit] ^= np.uint64(1) << np.uint64(bit * 4)
+    found = {tuple(x) for x in HammingIndex(stored, radius).search(queries).tolist()}
+    near = np.bitwise_count(queries[:, None] ^ stored[None]) <= radius
     assert found == set(zip(*(x.tolist() for x in np.nonzero(near))))
 
 
