@@ -19,6 +19,7 @@ from quilha.operators.sales import buyer_pairs, sales_lines
 from quilha.operators.similarity import (
     all_pairs_cosine,
     buyer_counts,
+    cooccurrence_counts,
     cosine_score,
     target_cosine,
 )
@@ -190,6 +191,8 @@ def run_user_item_matrix(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate neighbours from MinHash signatures -------------------------------
 
 SIGNATURE_SIZE = 128
+# Accounts with more products than this, such as the walk-in customer, say little about which ones go together.
+MOST_PRODUCTS = 1000
 
 
 def minhash_signatures(pairs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
@@ -204,43 +207,69 @@ def minhash_signatures(pairs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFram
 
 
 def nominated_pairs(signatures: DataFrame) -> DataFrame:
-    """Ordered product pairs that agree in at least one MinHash value.
+    """Product pairs ``product_id < other_id`` that agree in at least one MinHash value.
 
     Two products whose buyer sets overlap by a share ``j`` agree somewhere with
     probability ``1 - (1 - j) ** size``: 99.8 % at 5 % overlap with 128 values.
     """
     bands = signatures.select("product_id", F.posexplode("signature").alias("band", "value"))
     others = bands.select(F.col("product_id").alias("other_id"), "band", "value")
-    pairs = bands.join(others, ["band", "value"]).where("product_id <> other_id")
+    pairs = bands.join(others, ["band", "value"]).where("product_id < other_id")
     return pairs.select("product_id", "other_id").distinct()
 
 
-def approx_similar_products(pairs: DataFrame, k: int = TOP_K, size: int = SIGNATURE_SIZE) -> DataFrame:
+def neighbours_through_wide_accounts(bought: DataFrame, counts: DataFrame, k: int) -> DataFrame:
+    """Pairs of every product in ``bought`` with the ``k + 1`` least bought ones of the same account.
+
+    If two products have only such an account in common, their score depends on
+    nothing but how many others bought them, so these are the best.
+    """
+    order = Window.partitionBy("customer_id").orderBy("buyers", "product_id")
+    rare = bought.join(counts, "product_id").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k + 1)
+    others = rare.select("customer_id", F.col("product_id").alias("other_id"))
+    return bought.join(others, "customer_id").where("product_id <> other_id").select("product_id", "other_id")
+
+
+def approx_similar_products(
+    pairs: DataFrame, k: int = TOP_K, size: int = SIGNATURE_SIZE, most: int = MOST_PRODUCTS
+) -> DataFrame:
     """Approximate ``k`` nearest neighbours of every purchased product.
 
-    Products that share a MinHash value of their buyer sets are compared exactly:
-    the product's buyers are joined to their purchases of the nominated ones.
-    Pairs with hardly any common buyers are mostly never looked at, whatever the
-    size of the catalogue.  Short lists are filled with zero-score products by
-    id, as in :func:`recommend_products`.  Columns: product_id, rank, other_id,
-    score (exact cosine of the pair).
+    Products that share a MinHash value of their buyer sets are compared exactly.
+    Accounts with more than ``most`` products would link the whole catalogue.
+    They nominate only the best pairs that have nothing else in common, but count
+    as buyers in every score.  All other baskets are short, so the work grows with
+    the purchases and not with the square of the catalogue.  Short lists are
+    filled with zero-score products by id, as in :func:`recommend_products`.
+    Columns: product_id, rank, other_id, score (exact cosine of the pair).
     """
-    signatures = stage(minhash_signatures(pairs, size), "product-signatures")
-    nominated = nominated_pairs(signatures)
-    # Exact shared buyers of the nominated pairs only, each pair once.
-    reached = pairs.join(nominated.where("product_id < other_id"), "product_id")
-    bought = pairs.select("customer_id", F.col("product_id").alias("other_id"))
-    shared = reached.join(bought, ["customer_id", "other_id"], "left_semi").groupBy("product_id", "other_id").agg(
-        F.count(F.lit(1)).alias("shared")
+    baskets = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    wide = stage(baskets.where(F.col("_n") > most).select("customer_id"), "wide-accounts")
+    everyday = pairs.join(wide, "customer_id", "left_anti")
+    by_wide = pairs.join(wide, "customer_id", "left_semi")
+    accounts = by_wide.groupBy("product_id").agg(F.collect_list("customer_id").alias("wide"))
+    counts = stage(
+        buyer_counts(pairs)
+        .join(accounts, "product_id", "left")
+        .select("product_id", "buyers", F.coalesce("wide", F.array().cast("array<long>")).alias("wide")),
+        "product-buyers",
+    )
+    signatures = stage(minhash_signatures(everyday, size), "product-signatures")
+    nominated = nominated_pairs(signatures).unionAll(
+        neighbours_through_wide_accounts(by_wide, counts.select("product_id", "buyers"), k)
     )
-    both = shared.unionAll(shared.select(F.col("other_id"), F.col("product_id"), "shared"))
-    counts = signatures.select("product_id", "buyers")
+    candidates = nominated.select(
+        F.least("product_id", "other_id").alias("product_a"), F.greatest("product_id", "other_id").alias("product_b")
+    ).distinct()
     scored = (
-        both.join(counts.withColumnRenamed("buyers", "_ba"), "product_id")
-        .join(counts.select(F.col("product_id").alias("other_id"), F.col("buyers").alias("_bo")), "other_id")
-        .select("product_id", "other_id", cosine_score("shared", "_ba", "_bo").alias("score"))
+        candidates.join(cooccurrence_counts(everyday), ["product_a", "product_b"], "left")
+        .join(counts.toDF("product_a", "_ba", "_wa"), "product_a")
+        .join(counts.toDF("product_b", "_bb", "_wb"), "product_b")
+        .withColumn("shared", F.coalesce("shared", F.lit(0)) + F.size(F.array_intersect("_wa", "_wb")))
+        .select("product_a", "product_b", cosine_score("shared", "_ba", "_bb").alias("score"))
     )
-    ranked = rank_neighbours(scored, counts.select("product_id"), lowest_product_ids(pairs, k + 1), k)
+    both = scored.unionAll(scored.select("product_b", "product_a", "score")).toDF("product_id", "other_id", "score")
+    ranked = rank_neighbours(both, counts.select("product_id"), lowest_product_ids(pairs, k + 1), k)
     return ranked.select("product_id", "rank", "other_id", "score")
 
 

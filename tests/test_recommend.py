@@ -105,3 +105,16 @@ def test_one_customer_with_thousands_of_products(spark, monkeypatch):
 def test_approx_small_catalogue_is_exact(spark, pairs):
     approx = R.approx_similar_products(pairs).where("product_id = 1").orderBy("rank")
     assert [(r.rank, r.other_id) for r in approx.collect()] == [(1, 2), (2, 3), (3, 5), (4, 4)]
+
+
+def test_approx_walk_in_account_does_not_link_the_catalogue(spark, monkeypatch):
+    # Account 1 bought everything; products come in groups of four with buyers of their own, the last have none.
+    rows = {(1, p) for p in range(60)} | {(100 + 7 * (p // 4) + i, p) for p in range(48) for i in range(p % 4, 7)}
+    pairs = spark.createDataFrame(sorted(rows), "customer_id long, product_id long")
+    exact = R.exact_neighbours(pairs).select("product_id", "rank", "other_id", "score")
+    baskets = []
+    count = R.cooccurrence_counts
+    monkeypatch.setattr(R, "cooccurrence_counts", lambda x: baskets.append(x) or count(x))
+    approx = R.approx_similar_products(pairs, most=50)
+    assert sorted(map(tuple, approx.collect())) == sorted(map(tuple, exact.collect()))
+    assert baskets[0].where("customer_id = 1").count() == 0 and baskets[0].count() == len(rows) - 60
