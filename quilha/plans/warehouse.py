@@ -37,7 +37,7 @@ class WarehouseSources(Tables):
 
     @property
     def store_orders(self) -> DataFrame:
-        return read_silver(self.spark, f"{self.silver}/orders")
+        return read_silver(self.spark, f"{self.silver}/orders", merged=False)
 
     @property
     def order_items(self) -> DataFrame:

@@ -61,6 +61,18 @@ def test_upsert_replaces_only_later_versions(spark, workdir):
     assert got[1].status == "paid" and got[1].channel == "pos" and 2 in got
 
 
+def test_merge_adds_only_rows_that_take_effect(spark, workdir):
+    target = f"{workdir}/silver"
+    S.merge_order_batch(spark, frame(spark, "store_orders", [order(i, 7, "10.00") for i in range(1, 9)]), target)
+    before = set(spark.read.parquet(target).inputFiles())
+    later = order(1, 7, "10.00", updated_at="2026-12-01 00:00:00", status="paid")
+    S.merge_order_batch(spark, frame(spark, "store_orders", [later, order(2, 7, "10.00"), order(9, 7, "1.00")]), target)
+    added = set(spark.read.parquet(target).inputFiles()) - before
+    assert before <= set(spark.read.parquet(target).inputFiles())
+    assert sorted(r.id for r in spark.read.parquet(*added).collect()) == [1, 9]
+    assert {r.id: r.status for r in S.read_silver(spark, target).collect()}[1] == "paid"
+
+
 def test_category_tree_orphans_and_cycles(spark):
     categories = frame(spark, "categories", [
         {"id": 1, "name": "Root"}, {"id": 2, "name": "Leaf", "parent_category_id": 1},
