@@ -340,3 +340,25 @@ def test_exported_csv_keeps_spaces_and_quotes(spark, workdir):
     I.export_orders_csv(spark.createDataFrame(rows, "id int, channel string"), target)
     found = I.csv_sql(spark, target, "SELECT id, channel FROM {view}", view="exported")
     assert sorted(tuple(r) for r in found.collect()) == rows
+
+
+@pytest.fixture()
+def one_large_file(spark):
+    """Lines of one made-up file; joins and partitions stay as planned, whatever their size."""
+    kept = {c: spark.conf.get(c) for c in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [("b/stock_movements.csv", 1, "id,quantity")]
+    rows += [("b/stock_movements.csv", i, f"{i},{i}.5") for i in range(2, 402)]
+    yield spark.createDataFrame(rows, "path string, line_number long, line string")
+    for name, value in kept.items():
+        spark.conf.set(name, value)
+
+
+def test_records_of_a_large_file_are_typed_by_many_tasks(one_large_file):
+    records = I.csv_records(one_large_file)
+    table = I.typed_table(records, "stock_movements", [("id", "bigint"), ("quantity", "double")])
+    found = table.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((r.id, r.quantity) for r in found) == [(i, i + 0.5) for i in range(2, 402)]
+    assert len({r.task for r in found}) > 1
+    assert len({r.task for r in I.data_cells(records).selectExpr("spark_partition_id() AS task").collect()}) > 1
