@@ -150,7 +150,6 @@ def main(argv: list[str] | None = None) -> int:
         refresh_dashboard(spark, args.tables, args.target).show()
     elif args.command == "refresh":
         from quilha.plans.warehouse import refresh_warehouse
-        from quilha.sources.tables import Tables
 
         refresh_warehouse(Tables(spark, args.tables), args.target).show(1000, truncate=False)
     elif args.command == "csv-sql":
