@@ -362,3 +362,8 @@ def test_records_of_a_large_file_are_typed_by_many_tasks(one_large_file):
     assert sorted((r.id, r.quantity) for r in found) == [(i, i + 0.5) for i in range(2, 402)]
     assert len({r.task for r in found}) > 1
     assert len({r.task for r in I.data_cells(records).selectExpr("spark_partition_id() AS task").collect()}) > 1
+
+
+def test_a_large_file_is_scanned_by_many_tasks(one_large_file):
+    found = I.csv_scan(one_large_file).selectExpr("id", "spark_partition_id() AS task").collect()
+    assert sorted(r.id for r in found) == list(range(2, 402)) and len({r.task for r in found}) > 1
