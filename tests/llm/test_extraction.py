@@ -75,6 +75,31 @@ def test_host_boilerplate_goes_where_no_article_is_marked(spark):
     assert {r.page_id: r.text for r in found.collect()} == {**dict(enumerate(own)), 8: menu, 9: ""}
 
 
+def test_host_boilerplate_goes_inside_articles(spark):
+    # Invented pages: an offer without a telling name stands in every article, a quotation in the articles' own text.
+    offer, quote = " ".join(f"offer{i}" for i in range(9)), " ".join(f"quote{i}" for i in range(9))
+    own = [" ".join(f"p{page}w{i}" for i in range(15)) for page in range(4)]
+    rows = [
+        (i, "http://host.example/", f"<nav>Up</nav><article><div><p>{x}<p>{quote}</div><div class=x1><p>{offer}</div><p>End {i}</article>")
+        for i, x in enumerate(own)
+    ]
+    # Versions of one page share their sections, and a menu that others mark is known on a page without markup.
+    text, section = " ".join(f"long{i}" for i in range(30)), " ".join(f"section{i}" for i in range(9))
+    rows += [
+        (10 + i, "http://versions.example/", f"<div class=ad>{i}</div><article><h1>No. {i}</h1><p>{text}<div>{section}</div></article>")
+        for i in range(4)
+    ]
+    menu = " ".join(f"menu{i}" for i in range(9))
+    rows += [(20 + i, "http://mixed.example/", f"<nav>{menu}</nav><main>{x}</main>") for i, x in enumerate(own[:2])]
+    rows += [(22, "http://mixed.example/", f"<div>{menu}</div><p>{own[2]}")]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        **{i: f"{x}\n\n{quote}\n\nEnd {i}" for i, x in enumerate(own)},
+        **{10 + i: f"No. {i}\n\n{text}\n\n{section}" for i in range(4)},
+        **{20 + i: x for i, x in enumerate(own[:3])},
+    }
+
+
 def test_copies_of_a_page_are_no_boilerplate(spark):
     # Invented page without article markup, given three times and once more under another address.
     own = " ".join(f"word{i}" for i in range(20))
