@@ -1,9 +1,10 @@
 """How far the sources of one language differ in their words.
 
-Documents become exact sparse count vectors (``CountVectorizer``), which are
-summed per language and source.  Each group's counts give smoothed shares in
-billionths, and two groups are compared term by term with whole-number
-arithmetic, so that results don't depend on the order of sums.
+The texts of a source become exact sparse count vectors (``CountVectorizer``)
+over the terms that enough documents have, and the vectors are summed per
+language and source.  Each group's counts give smoothed shares in billionths,
+and two groups are compared term by term with whole-number arithmetic, so that
+results don't depend on the order of sums.
 """
 
 from __future__ import annotations
@@ -18,14 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quilha.llm.words import slices as slices_of
-from quilha.llm.words import split_words, word_rule
+from quilha.llm.words import Words, mix, split_words, word_rule
 from quilha.session import scratch_path, stage
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 MOST_TERMS = 2**31 - 1
 SLICE_TERMS = 1_000_000  # about the size of one vocabulary
-SAMPLED = 64  # one term in so many is counted beforehand, to choose the number of vocabularies
 BLOCK_TERMS = 4096
 TERMS = word_rule(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), ignore_case=True)
 LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
@@ -55,51 +55,76 @@ def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     """
     names = [F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")]
     texts = documents.select(*names, "text")
+    spread = texts.mapInArrow(_document_counts, "term string, hash long, documents long").groupBy("term", "hash")
+    kept = stage(spread.agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents), "kept-terms")
     # A vocabulary passes through the driver, so terms are dealt to as many as keep each one small.
-    sampled = texts.mapInArrow(_sampled_terms, "lang string, hash long").groupBy("lang", "hash").count()
-    slices = sampled.where(F.col("count") >= min_documents).count() * SAMPLED // SLICE_TERMS + 1
-    folder = scratch_path(documents.sparkSession, "terms")
+    slices = kept.count() // SLICE_TERMS + 1
     schema = "lang string, source string, slice int, terms array<string>"
-    texts.mapInArrow(_split_into(slices), schema).write.partitionBy("slice").parquet(folder)
-    stored = documents.sparkSession.read.schema(schema).parquet(folder)
-    counts = stored.where("slice = 0").select("lang", "source").distinct().select(
+    terms = texts.mapInArrow(_split_into(slices), schema)
+    if slices > 1:  # stored, so that each vocabulary reads only its own terms
+        folder = scratch_path(documents.sparkSession, "terms")
+        terms.write.partitionBy("slice").parquet(folder)
+        terms = documents.sparkSession.read.schema(schema).parquet(folder)
+    counts = texts.select("lang", "source").distinct().select(
         "lang", "source", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("count")
     )
     for number in range(slices):
-        counts = counts.unionAll(_slice_counts(stored.where(F.col("slice") == number), min_documents))
+        vocabulary = kept.where(F.pmod("hash", F.lit(slices)) == number).select(F.array("term").alias("terms"))
+        counts = counts.unionAll(_slice_counts(terms.where(F.col("slice") == number), vocabulary))
     return counts
 
 
-def _sampled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash sample of all terms, once for each document that has them."""
+def _spelled(words: Words) -> pa.Array:
+    """The words themselves, in lower case."""
+    ends = np.concatenate(([0], np.cumsum(words.ends - words.starts))).astype(np.int32)
+    letters = LOWER[words.data[TERMS.inside[words.data]]]
+    return pa.StringArray.from_buffers(len(words.starts), pa.py_buffer(ends), pa.py_buffer(letters))
+
+
+def _tagged(langs: pa.Array, terms: pa.Array) -> pa.Array:
+    """A term carries its language, so one vocabulary holds those of all languages side by side."""
+    return pc.binary_join_element_wise(langs, terms, " ")
+
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents each term stands, for every part of a batch."""
     for batch in batches:
         for part in slices_of(batch, "text"):
             words = split_words(part.column("text"), TERMS)
-            own = np.flatnonzero(words.hashes % np.uint64(SAMPLED) == 0)
-            found = np.stack([np.searchsorted(words.bounds, own, side="right") - 1, words.hashes[own].view(np.int64)])
-            document, hashes = np.unique(found, axis=1)
-            yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(document)), pa.array(hashes)], ["lang", "hash"])
+            document = np.repeat(np.arange(part.num_rows), np.diff(words.bounds))
+            lang = part.column("lang").dictionary_encode().indices.to_numpy().astype(np.uint64)
+            keys = words.hashes ^ mix(lang + np.uint64(1))[document]
+            order = np.argsort(keys, kind="stable")
+            new_term = np.ones(len(order), dtype=bool)
+            new_term[1:] = np.diff(keys[order]) != 0
+            new_document = new_term.copy()
+            new_document[1:] |= np.diff(document[order]) != 0
+            firsts = np.flatnonzero(new_term)
+            own = order[firsts]
+            counts = np.add.reduceat(new_document, firsts, dtype=np.int64) if len(firsts) else firsts
+            terms = _tagged(part.column("lang").take(pa.array(document[own])), _spelled(words).take(pa.array(own)))
+            hashes = (words.hashes[own] >> np.uint64(1)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([terms, pa.array(hashes), pa.array(counts)], ["term", "hash", "documents"])
     pa.default_memory_pool().release_unused()
 
 
 def _split_into(count: int):
-    """Splits texts into terms, with a row per document and slice of the terms."""
+    """Splits texts into terms; those of one source in a part of a batch are counted as one text."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_of(batch, "text"):
                 words = split_words(part.column("text"), TERMS)
-                ends = np.concatenate(([0], np.cumsum(words.ends - words.starts))).astype(np.int32)
-                letters = LOWER[words.data[TERMS.inside[words.data]]]
-                terms = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(letters))
+                names = [part.column(x).dictionary_encode() for x in ("lang", "source")]
+                pairs = names[0].indices.to_numpy().astype(np.int64) * len(names[1].dictionary) + names[1].indices.to_numpy()
+                firsts, group = np.unique(pairs, return_index=True, return_inverse=True)[1:]
                 document = np.repeat(np.arange(part.num_rows), np.diff(words.bounds))
-                # A term carries its language, so one vocabulary holds those of all languages side by side.
-                terms = pc.binary_join_element_wise(part.column("lang").take(pa.array(document)), terms, " ")
-                place = document * count + (words.hashes % np.uint64(count)).astype(np.int64)
-                lengths = np.bincount(place, minlength=part.num_rows * count)
+                terms = _tagged(part.column("lang").take(pa.array(document)), _spelled(words))
+                place = group[document] * count + ((words.hashes >> np.uint64(1)) % np.uint64(count)).astype(np.int64)
+                lengths = np.bincount(place, minlength=len(firsts) * count)
                 bounds = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-                rows = np.arange(part.num_rows * count)
-                origin = pa.array(rows // count)
+                rows = np.arange(len(firsts) * count)
+                origin = pa.array(firsts[rows // count])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("lang").take(origin),
@@ -114,10 +139,9 @@ def _split_into(count: int):
     return split
 
 
-def _slice_counts(terms: DataFrame, min_documents: int) -> DataFrame:
-    """Count vectors of all documents over one slice of the terms, summed by language and source."""
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=MOST_TERMS)
-    model = vectorizer.fit(terms)
+def _slice_counts(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Count vectors of all texts over one slice of the terms, summed by language and source."""
+    model = CountVectorizer(inputCol="terms", outputCol="vector", vocabSize=MOST_TERMS).fit(vocabulary)
     vector = F.unwrap_udt("vector")
     entries = F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("times"))
     cells = model.transform(terms).select("lang", "source", F.inline(entries))

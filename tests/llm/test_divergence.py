@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from quilha.llm import divergence
-from quilha.llm.divergence import source_divergence
+from quilha.llm.divergence import _document_counts, source_divergence
 
 TERMS = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 SMALL = {c: c + 32 for c in range(65, 91)}
@@ -58,3 +58,12 @@ def test_equals_brute_force(spark, monkeypatch, block, size):
 
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], "text string, lang string, source string")).collect() == []
+
+
+def test_terms_are_counted_once_for_each_document(spark):
+    # Invented texts: the same word in two languages, several times in a text and in texts of several parts.
+    rows = [("One two TWO two", "en"), ("two", "en"), ("two two", "de"), (None, "de"), ("", "fr"), ("x two", "en")]
+    table = spark.createDataFrame(rows, "text string, lang string").repartition(2)
+    found = table.select("lang", "text").mapInArrow(_document_counts, "term string, hash long, documents long")
+    totals = found.groupBy("term", "hash").sum("documents").collect()
+    assert sorted((r[0], r[2]) for r in totals) == [("de two", 1), ("en one", 1), ("en two", 3), ("en x", 1)]
