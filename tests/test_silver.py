@@ -73,6 +73,36 @@ def test_merge_adds_only_rows_that_take_effect(spark, workdir):
     assert {r.id: r.status for r in S.read_silver(spark, target).collect()}[1] == "paid"
 
 
+def undated(id, total):
+    return order(id, 7, total) | {"updated_at": None}
+
+
+def test_merge_compares_only_versions_that_can_hold_a_row_back(spark, workdir):
+    target = f"{workdir}/silver"
+    rows = [order(i, 7, "10.00", updated_at=f"2026-01-0{i} 00:00:00") for i in range(1, 5)]
+    S.merge_order_batch(spark, frame(spark, "store_orders", rows), target, block=100)
+    stored = spark.read.parquet(target)
+
+    def competing(*updates):
+        batch = frame(spark, "store_orders", [order(i, 7, "10.00", updated_at=at) if at else undated(i, "10.00") for i, at in updates])
+        return sorted(r.id for r in S.competing_versions(stored, batch, 100).collect())
+
+    assert competing((1, "2026-02-01 00:00:00"), (9, "2026-02-02 00:00:00")) == []
+    assert competing((1, "2026-01-03 00:00:00"), (2, "2026-02-02 00:00:00")) == [3, 4]
+    assert competing((1, None), (2, "2026-02-02 00:00:00")) == [1, 2, 3, 4]
+    assert competing((101, "2026-01-01 00:00:00")) == []
+
+
+def test_merge_keeps_undated_and_repeated_rows_in_order(spark, workdir):
+    target = f"{workdir}/silver"
+    first = [undated(1, "1.00"), undated(2, "1.00")]
+    dated = order(1, 7, "2.00", updated_at="2026-01-05 00:00:00", status="paid")
+    for batch in (first, [dated, dated], first, [dated], [first[1], undated(3, "3.00")]):
+        S.merge_order_batch(spark, frame(spark, "store_orders", batch), target)
+    assert sorted((r.id, str(r.total)) for r in S.read_silver(spark, target).collect()) == [(1, "2.00"), (2, "1.00"), (3, "3.00")]
+    assert spark.read.parquet(target).count() == 4
+
+
 def test_category_tree_orphans_and_cycles(spark):
     categories = frame(spark, "categories", [
         {"id": 1, "name": "Root"}, {"id": 2, "name": "Leaf", "parent_category_id": 1},
