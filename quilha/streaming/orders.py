streaming_daily_channel_sales: compute each micro-batch once and read only the months it touches

Symptom: Each micro-batch read the whole table of first rows four times and ran the state aggregate again for every use of its result.
Evidence: Over 724,483 order rows in six deliveries, 12.5 million rows were read; the recount of the touched days alone was run three times per delivery, over all months.
Fix: The batch and the recount are kept on disk while they are used, the stored rows are filtered by the names of the touched month folders, and a result table is listed once per merge.
Effect: at 1 GB of input CPU 2000 -> 2073 s, shuffle 0.73 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8604 -> 4312 s, shuffle 7.77 -> 5.84 GB, spill 0.47 -> 0.09 GB, read 7.23 -> 8.65 GB, longest task 126 -> 33 s, peak JVM execution memory of a task 471 -> 403 MB; with hot keys, at 1 GB of input CPU 2526 -> 1578 s, shuffle 0.73 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.56 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,7 +17,7 @@ from quilha.functions.money import SUM_TYPE, money_sum
 from quilha.functions.text import standard_channel
 from quilha.operators.series import fill_daily_gaps
 from quilha.plans.weekday import STORE_CHANNEL, weekday_average
-from quilha.streaming.tables import overwrite_table, replace_rows
+from quilha.streaming.tables import computed_once, overwrite_table, replace_rows, same_partitions
 
 ID_BLOCK = 100_000
 STATE_COLUMNS = ("channel", "customer_id", "status", "total", "created_at", "updated_at")
@@ -98,21 +98,24 @@ def daily_channel_sales_stream(
     daily_table = f"{target}/daily"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+        new = batch.select(
             "id",
             standard_channel(F.col("first.channel")).alias("channel"),
             F.col("first.total").alias("total"),
             sale_date(F.col("first.created_at")).alias("sale_date"),
         ).withColumn("sale_month", month_start("sale_date"))
-        replace_rows(spark, rows, orders_table, ["id"], "sale_month")
-        days = rows.select("sale_month", "sale_date").distinct()
-        recount = (
-            spark.read.parquet(orders_table)
-            .join(days, ["sale_month", "sale_date"], "left_semi")
-            .groupBy("channel", "sale_month", "sale_date")
-            .agg(F.count(F.lit(1)).alias("orders"), money_sum("total").alias("sales"))
-        )
-        replace_rows(spark, recount, daily_table, ["channel", "sale_date"], "sale_month")
+        with computed_once(new) as rows:
+            replace_rows(spark, rows, orders_table, ["id"], "sale_month")
+            # At most one row per day of the calendar.
+            days = F.broadcast(rows.select("sale_month", "sale_date").distinct())
+            recount = (
+                same_partitions(spark.read.parquet(orders_table), rows, "sale_month")
+                .join(days, ["sale_month", "sale_date"], "left_semi")
+                .groupBy("channel", "sale_month", "sale_date")
+                .agg(F.count(F.lit(1)).alias("orders"), money_sum("total").alias("sales"))
+            )
+            with computed_once(recount) as counted:
+                replace_rows(spark, counted, daily_table, ["channel", "sale_date"], "sale_month")
 
     return run_available(firsts.writeStream.outputMode("update").foreachBatch(update), checkpoint, every)
 

@@ -8,6 +8,10 @@ operation is idempotent, which is what makes a re-run micro-batch harmless.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +19,34 @@ from pyspark.sql import functions as F
 from quilha.session import checkpoint_dir
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None before its first rows."""
     try:
-        spark.read.parquet(path).schema
+        table = spark.read.parquet(path)
+        table.schema
     except AnalysisException:
-        return False
-    return True
+        return None
+    return table
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return stored_table(spark, path) is not None
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` kept on disk within the block, so that each use reads them instead of computing them again."""
+    kept = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def same_partitions(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
+    """The part of ``stored`` in the partition folders that ``rows`` fall in; no other folder is read."""
+    folders = [row[0] for row in rows.select(partition).distinct().collect()]
+    return stored.where(F.col(partition).isin(folders))
 
 
 def replace_rows(
@@ -35,12 +61,11 @@ def replace_rows(
     ``partition`` names a column of ``rows`` the table is partitioned by; only
     the partitions present in ``rows`` are rewritten.
     """
-    if not table_exists(spark, target):
+    table = stored_table(spark, target)
+    if table is None:
         rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(target)
         return
-    # One short row per partition folder: broadcast, so the scan skips all other folders.
-    touched = F.broadcast(rows.select(partition).distinct())
-    stored = spark.read.parquet(target).join(touched, partition, "left_semi")
+    stored = same_partitions(table, rows, partition)
     kept = stored.join(rows.select(*keys), keys, "left_anti")
     merged = kept.unionByName(rows.select(*stored.columns))
     checkpoint_dir(spark)
