@@ -101,15 +101,23 @@ def run_sales_star_schema(spark: SparkSession, root: str) -> DataFrame:
 # --- order ledger ------------------------------------------------------------------------
 
 
-def order_ledger(orders: DataFrame, payments: DataFrame, landing_lines: DataFrame) -> DataFrame:
+def order_ledger(
+    orders: DataFrame, payments: DataFrame, landing_lines: DataFrame, records: DataFrame | None = None
+) -> DataFrame:
     """What was ordered, paid, invoiced and refunded, one row per order id found anywhere.
 
     The four sources are put below each other and added up by order, so none
     multiplies another.  Only approved payments, authorised invoices and refunded
-    returns count.  Invoices and returns are the landed CSV files of those names.
+    returns count.  Invoices and returns are the landed CSV files of those names;
+    a run that has stored the parsed records of all landed files passes them as ``records``.
     """
-    name = F.lower(F.regexp_extract("path", r"([^/]*)$", 1))
-    records = stage(csv_records(landing_lines.where(name.isin("fiscal_invoices.csv", "returns.csv"))), "ledger-records")
+    files = ("fiscal_invoices.csv", "returns.csv")
+    if records is None:
+        name = F.lower(F.regexp_extract("path", r"([^/]*)$", 1))
+        records = stage(csv_records(landing_lines.where(name.isin(*files))), "ledger-records")
+    else:
+        # Names made of digits only are read back from the folders as numbers.
+        records = records.where(F.lower("file_name").isin(*files)).withColumn("table_name", F.col("table_name").cast("string"))
 
     def landed(table: str, amount: str) -> DataFrame:
         return typed_table(records, table, [("order_id", "bigint"), ("status", "string"), (amount, SUM_TYPE)])

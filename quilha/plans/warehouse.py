@@ -11,7 +11,7 @@ from quilha.functions.money import SUM_TYPE
 from quilha.operators.versions import distinct_items
 from quilha.plans.customers import customer_master
 from quilha.plans.gold import order_ledger, write_star_schema
-from quilha.plans.ingest import reload_bronze_overwrite
+from quilha.plans.ingest import parsed_records, reload_bronze_overwrite
 from quilha.plans.silver import read_silver, write_silver_orders
 from quilha.session import scratch_path
 from quilha.sources.tables import Tables
@@ -53,7 +53,9 @@ def refresh_warehouse(tables: Tables, target: str) -> DataFrame:
     """
     spark = tables.spark
     bronze, silver, gold = (f"{target}/{layer}" for layer in ("bronze", "silver", "gold"))
-    loaded = [r.table_name for r in reload_bronze_overwrite(spark, tables.landing_lines, bronze).select("table_name").collect()]
+    # The landed files are parsed once, for the bronze tables and for the ledger.
+    records = parsed_records(spark, tables.landing_lines)
+    loaded = [r.table_name for r in reload_bronze_overwrite(spark, tables.landing_lines, bronze, records).select("table_name").collect()]
 
     write_silver_orders(tables.store_orders, f"{silver}/orders")
     distinct_items(tables.order_items).write.mode("overwrite").parquet(f"{silver}/order_items")
@@ -64,7 +66,7 @@ def refresh_warehouse(tables: Tables, target: str) -> DataFrame:
     write_star_schema(current, built)
     new = {name: spark.read.parquet(f"{built}/{folder}") for name, folder in GOLD.items()}
     check_gold(new, current.order_items)
-    new["order_ledger"] = order_ledger(current.store_orders, tables.payments, tables.landing_lines)
+    new["order_ledger"] = order_ledger(current.store_orders, tables.payments, tables.landing_lines, records)
     for name, rows in new.items():
         rows.write.mode("overwrite").parquet(f"{gold}/{name}")
 

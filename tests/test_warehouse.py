@@ -3,9 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quilha.cli import main
-from quilha.plans import warehouse
+from quilha.plans import gold, ingest, warehouse
 from quilha.sources.tables import Tables
-from tests.helpers import duck_rows
+from tests.helpers import assert_rows_match, duck_rows
 from tests.landing_reference import files_from_lines, records
 
 
@@ -33,6 +33,19 @@ def test_all_layers_are_written_and_a_rerun_changes_nothing(spark, odd, workdir)
     assert {(r.layer, r.table_name): (r.rows, r.amount) for r in again} == got
 
 
+def test_landed_files_are_parsed_once(spark, odd, workdir, monkeypatch):
+    parsed = []
+    parse = ingest.csv_records
+    for module in (ingest, gold):
+        monkeypatch.setattr(module, "csv_records", lambda lines, *args, **kwargs: parsed.append(1) or parse(lines, *args, **kwargs))
+    tables = Tables(spark, odd)
+    warehouse.refresh_warehouse(tables, workdir)
+    assert len(parsed) == 1
+    ledger = gold.order_ledger(tables.store_orders, tables.payments, tables.landing_lines)
+    stored = spark.read.parquet(f"{workdir}/gold/order_ledger").select(*ledger.columns)
+    assert_rows_match(stored.collect(), ledger.collect())
+
+
 def test_a_failed_check_keeps_the_earlier_gold_tables(spark, odd, workdir, monkeypatch):
     spark.range(3).write.parquet(f"{workdir}/gold/sales")
     build = warehouse.write_star_schema
